@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -33,8 +34,12 @@ def _norm(value):
         except (ValueError, AttributeError):
             pass
     if isinstance(value, pd.Timestamp):
-        return value.to_pydatetime().replace(tzinfo=None)
-    if hasattr(value, "isoformat"):
+        value = value.to_pydatetime().replace(tzinfo=None)
+    if isinstance(value, datetime.datetime):
+        if value.time() == datetime.time(0):
+            return value.date().isoformat()
+        return value.isoformat()
+    if isinstance(value, datetime.date):
         return value.isoformat()
     return value
 
