@@ -18,6 +18,10 @@ from starmart.sources.schemas import SCHEMAS
 
 SOURCE_NAMES = ("business", "checkin", "tip", "reviewer", "review")
 
+# A token that never occurs in text. Used as the CSV null marker so that only
+# missing (unquoted empty) fields become NULL.
+NO_NULL_TOKEN = "\u0000"
+
 
 def read_json_lines(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """One JSON object per line; fields missing from a record are NULL."""
@@ -30,10 +34,13 @@ def read_multiline_csv(spark: SparkSession, path: str, schema: StructType | None
 
     Columns bind by header name, so the file's column order does not matter.
     ``escape`` defaults to backslash; pass ``'"'`` for RFC 4180 doubled quotes.
-    A multi-line file is read by one task, so give large inputs as many files.
+    An unquoted empty field reads as NULL and a quoted one (``""``) as the empty
+    string. A multi-line file is read by one task, so give large inputs as many
+    files.
     """
     reader = (spark.read.option("header", "true").option("multiLine", "true")
-              .option("escape", escape).option("enforceSchema", "false"))
+              .option("escape", escape).option("enforceSchema", "false")
+              .option("nullValue", NO_NULL_TOKEN))
     if schema is not None:
         reader = reader.schema(schema)
     return reader.csv(path)

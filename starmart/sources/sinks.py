@@ -47,4 +47,5 @@ def export_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """
     out = df.coalesce(1) if single_file else df
     (out.write.mode("overwrite").option("header", "true").option("delimiter", ",")
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
      .option("nullValue", "").option("emptyValue", '""').csv(path))
