@@ -486,3 +486,18 @@ def business_surrogate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Dense, reproducible integer keys for business ids, in byte order."""
     business = load_sources(spark, source_dir).business
     return dense_keys(business, "business_id", "business_key")
+
+
+BUILD_WAREHOUSE_SQL = f"""WITH {FACT_REVIEW_CTES}
+SELECT 'dim_date' AS output_name, CAST(count(*) AS BIGINT) AS rows FROM day_keys
+UNION ALL SELECT 'dim_business', CAST(count(*) AS BIGINT) FROM business
+UNION ALL SELECT 'bridge_category', CAST(count(*) AS BIGINT) FROM bridge
+UNION ALL SELECT 'dim_user', CAST(count(*) AS BIGINT) FROM reviewer r LEFT JOIN day_keys k
+  ON k.d = CAST(r.member_since AS DATE)
+UNION ALL SELECT 'fact_tip', CAST(count(*) AS BIGINT) FROM tip t LEFT JOIN business b ON b.business_id = t.business_id
+UNION ALL SELECT 'tip_export', CAST(count(*) AS BIGINT) FROM tip t LEFT JOIN business b ON b.business_id = t.business_id
+UNION ALL SELECT 'fact_review', CAST(count(*) AS BIGINT) FROM fact_review
+UNION ALL SELECT 'review_rejects', CAST(count(*) AS BIGINT) FROM keyed WHERE time_id IS NULL
+UNION ALL SELECT 'dim_review_detail', CAST(count(*) AS BIGINT) FROM (
+  SELECT DISTINCT review_id, text, TRY_CAST(useful AS INTEGER), TRY_CAST(cool AS INTEGER),
+         TRY_CAST(funny AS INTEGER) FROM review) AS d"""
