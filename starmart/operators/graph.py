@@ -20,38 +20,42 @@ def _both_directions(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     both = _both_directions(edges)
-    low = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
+    # Saved, so that Spark can split the neighbours of a large component's centre.
+    low = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m")).checkpoint(eager=True)
     return (both.join(low, "u").where(F.col("v") > F.col("u"))
             .select(F.col("v").alias("a"), F.col("m").alias("b")).distinct())
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    low = edges.groupBy("a").agg(F.min("b").alias("m"))
+    low = edges.groupBy("a").agg(F.min("b").alias("m")).checkpoint(eager=True)
     moved = (edges.join(low, "a").where(F.col("b") != F.col("m"))
              .select(F.col("b").alias("a"), F.col("m").alias("b")))
     return moved.unionByName(low.select("a", F.col("m").alias("b"))).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def _fingerprint(edges: DataFrame) -> tuple:
+    """Count and hash sums of the edges; the same for the same set of edges."""
+    return tuple(edges.agg(F.count(F.lit(1)), *[
+        F.sum(F.xxhash64(F.lit(seed), "a", "b").cast("decimal(38,0)")) for seed in (1, 2)]).first())
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node of its component.
 
-    ``edges`` has string columns ``a`` and ``b`` (undirected). Alternating
-    large-star and small-star rounds (Kiveris et al., "Connected Components in
-    MapReduce and Beyond", 2014) turn each component into a star around its
-    minimum in O(log^2 n) rounds. Returns (node, component).
+    ``edges`` has columns ``a`` and ``b`` (undirected). Alternating large-star
+    and small-star rounds (Kiveris et al., "Connected Components in MapReduce and
+    Beyond", 2014) turn each component into a star around its minimum in
+    O(log^2 n) rounds; they go on until a round changes nothing. Returns
+    (node, component).
     """
     checkpoint_root(edges.sparkSession)
     current = (edges.where(F.col("a") != F.col("b"))
                .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
                .checkpoint(eager=True))
-    for _ in range(max_rounds):
-        nxt = _small_star(_large_star(current)).checkpoint(eager=True)
-        changed = not (nxt.exceptAll(current).isEmpty() and current.exceptAll(nxt).isEmpty())
-        current = nxt
-        if not changed:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
+    before, now = None, _fingerprint(current)
+    while now != before:
+        current = _small_star(_large_star(current).checkpoint(eager=True)).checkpoint(eager=True)
+        before, now = now, _fingerprint(current)
     roots = current.select(F.col("b").alias("node")).distinct().withColumn("component", F.col("node"))
     members = current.select(F.col("a").alias("node"), F.col("b").alias("component"))
     return members.unionByName(roots.join(members.select("node"), "node", "left_anti"))
