@@ -11,7 +11,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.llm import contamination, exact, mixing, perplexity
+from starmart.llm import contamination, exact, mixing, overlap, perplexity
 from starmart.llm.tables import table
 from starmart.session import work_path
 
@@ -26,6 +26,11 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return exact.drop_exact_copies(docs)
 
 
+def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One document for each group of near duplicates."""
+    return overlap.drop_near_duplicates(docs)
+
+
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that don't hold benchmark passages."""
     return contamination.without_contaminated(docs, table(spark, sf_dir, "benchmark"))
@@ -39,6 +44,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 STAGES = [
     ("reject poor text", reject_poor_text),
     ("drop exact copies", drop_exact_copies),
+    ("drop near copies", drop_near_copies),
     ("drop contaminated", drop_contaminated),
     ("mix sources", mix_sources),
 ]

@@ -12,37 +12,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.tables import SPACE, lookup_side, packed, table, text_of
+from starmart.llm.tables import SPACE, KeyFilter, lookup_side, packed, table, text_of
 
 PREFIX_CHARS = 256
-#: 2^25 bits are 1,024 rows of 4 KB, whatever the size of the table.
-BITMAP_BITS = 1 << 25
 
 
 def without_space(text: Column) -> Column:
     return F.regexp_replace(text_of(text), f"[{SPACE}]+", "")
 
 
-def _slot(text: Column) -> Column:
+def _outline(text: Column) -> Column:
+    """Hash of a text's length and first characters."""
     bare = without_space(text)
-    return F.pmod(F.xxhash64(F.length(bare), F.substring(bare, 1, PREFIX_CHARS)), F.lit(BITMAP_BITS)) + 1
+    return F.xxhash64(F.length(bare), F.substring(bare, 1, PREFIX_CHARS))
 
 
-def _coarse_groups(docs: DataFrame) -> DataFrame:
-    """Bitmap of the (length, prefix hash) groups that hold more than one row."""
-    shared = docs.select(_slot(F.col("row.text")).alias("slot")).groupBy("slot").count().where("count > 1")
-    return (shared.groupBy(F.expr("bitmap_bucket_number(slot)").alias("bucket"))
-            .agg(F.expr("bitmap_construct_agg(bitmap_bit_position(slot))").alias("bits")))
-
-
-def _marked(docs: DataFrame, bitmap: DataFrame) -> DataFrame:
-    """Rows with ``shared``: whether another row may hold the same text."""
-    slotted = docs.withColumn("slot", _slot(F.col("row.text")))
-    found = slotted.join(F.broadcast(bitmap), F.expr("bitmap_bucket_number(slot)") == bitmap["bucket"], "left")
-    bit = F.expr("bitmap_bit_position(slot)")
-    byte = F.conv(F.hex(F.expr("substring(bits, cast(bitmap_bit_position(slot) div 8 as int) + 1, 1)")), 16, 10)
-    is_set = byte.cast("int").bitwiseAND(F.expr("shiftleft(1, cast(bitmap_bit_position(slot) % 8 as int))")) != 0
-    return found.select("row", F.coalesce(is_set & bit.isNotNull(), F.lit(False)).alias("shared"))
+def _marked(docs: DataFrame) -> DataFrame:
+    """Rows with ``shared``: whether another row has the same length and prefix."""
+    outline = _outline(F.col("row.text"))
+    shared = docs.select(outline.alias("outline")).groupBy("outline").count().where("count > 1")
+    return KeyFilter(shared.select("outline")).mark(docs, outline, "shared")
 
 
 def exact_groups(docs: DataFrame) -> DataFrame:
@@ -56,7 +45,7 @@ def exact_groups(docs: DataFrame) -> DataFrame:
     empty table gives an empty result.
     """
     rows = packed(docs)
-    marked = _marked(rows, _coarse_groups(rows))
+    marked = _marked(rows)
     digest = F.sha2(without_space(F.col("row.text")), 256).alias("text_sha256")
     rank = F.struct((-F.length(text_of("row.text"))).alias("chars"), F.col("row.doc_id").isNull().alias("no_id"),
                     F.col("row.doc_id").alias("doc_id")).alias("rank")
