@@ -20,7 +20,7 @@ from starmart.llm.tables import SPACE, lookup_side, packed, saved, table, text_o
 from starmart.operators.keys import dense_keys
 
 #: Rows that one rounding task holds; a larger source is dealt to several.
-BLOCK_ROWS = 50_000
+BLOCK_ROWS = 2_000
 
 
 def _weights(sources: DataFrame, weights: tuple[float, ...]) -> DataFrame:
