@@ -1,7 +1,7 @@
 """Iterative graph algorithms over edge DataFrames.
 
 Each round is a handful of joins and aggregations; the round's result is saved
-with a reliable checkpoint so lineage stays short and a lost executor only
+in the shared working folder, so lineage stays short and a lost executor only
 costs the current round.
 """
 
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.session import checkpoint_root
+from starmart.session import checkpoint_root, saved
 
 
 def _both_directions(edges: DataFrame) -> DataFrame:
@@ -21,13 +21,13 @@ def _both_directions(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     both = _both_directions(edges)
     # Saved, so that Spark can split the neighbours of a large component's centre.
-    low = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m")).checkpoint(eager=True)
+    low = saved(both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m")))
     return (both.join(low, "u").where(F.col("v") > F.col("u"))
             .select(F.col("v").alias("a"), F.col("m").alias("b")).distinct())
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    low = edges.groupBy("a").agg(F.min("b").alias("m")).checkpoint(eager=True)
+    low = saved(edges.groupBy("a").agg(F.min("b").alias("m")))
     moved = (edges.join(low, "a").where(F.col("b") != F.col("m"))
              .select(F.col("b").alias("a"), F.col("m").alias("b")))
     return moved.unionByName(low.select("a", F.col("m").alias("b"))).distinct()
@@ -48,13 +48,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     O(log^2 n) rounds; they go on until a round changes nothing. Returns
     (node, component).
     """
-    checkpoint_root(edges.sparkSession)
-    current = (edges.where(F.col("a") != F.col("b"))
-               .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-               .checkpoint(eager=True))
+    current = saved(edges.where(F.col("a") != F.col("b"))
+                    .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     before, now = None, _fingerprint(current)
     while now != before:
-        current = _small_star(_large_star(current).checkpoint(eager=True)).checkpoint(eager=True)
+        current = saved(_small_star(saved(_large_star(current))))
         before, now = now, _fingerprint(current)
     roots = current.select(F.col("b").alias("node")).distinct().withColumn("component", F.col("node"))
     members = current.select(F.col("a").alias("node"), F.col("b").alias("component"))

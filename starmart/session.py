@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that matter for the jobs in this library. Adaptive execution re-plans
 # joins from runtime sizes (small aggregates become broadcasts after their size is
@@ -58,6 +59,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def saved(df: DataFrame) -> DataFrame:
+    """``df`` computed now and written to the shared working folder; later jobs read it there.
+
+    A table rather than a checkpoint, because it has a true size. The size of a
+    checkpoint is estimated from the joins before it; in an iterative job the
+    estimates multiply until they alone fill the driver's memory.
+    """
+    path = work_path(df.sparkSession, "saved", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A stable folder under the shared checkpoint root."""
     return "/".join([checkpoint_root(spark), "starmart", *parts])
