@@ -21,8 +21,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmart.llm.tables import lookup_side, packed, saved, table, text_of
-from starmart.session import work_path
+from starmart.llm.tables import lookup_side, packed, table, text_of
+from starmart.session import saved, work_path
 
 MAGIC = "WARC/1.1\r\n"
 BREAK = "\r\n\r\n"

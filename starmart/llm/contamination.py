@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from starmart.llm.tables import packed, saved, table, text_of
+from starmart.llm.tables import packed, table, text_of
+from starmart.session import saved
 
 WINDOW = 13
 #: Characters of all windows in one automaton; a node of it takes some 40 bytes.

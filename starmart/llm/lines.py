@@ -17,7 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.tables import SPACE, KeyFilter, lookup_side, packed, saved, table, text_of
+from starmart.llm.tables import SPACE, KeyFilter, lookup_side, packed, table, text_of
+from starmart.session import saved
 
 #: Shorter lines must be equal: one word of few is too much of a change.
 NEAR_WORDS = 5

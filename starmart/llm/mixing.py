@@ -16,8 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.tables import SPACE, lookup_side, packed, saved, table, text_of
+from starmart.llm.tables import SPACE, lookup_side, packed, table, text_of
 from starmart.operators.keys import dense_keys
+from starmart.session import saved
 
 #: Rows that one rounding task holds; a larger source is dealt to several.
 BLOCK_ROWS = 2_000

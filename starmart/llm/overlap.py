@@ -22,7 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmart.llm.tables import KeyFilter, lookup_side, packed, saved, table
+from starmart.llm.tables import KeyFilter, lookup_side, packed, table
+from starmart.session import saved
 from starmart.operators.graph import connected_components
 
 WORDS = 3
@@ -144,7 +145,7 @@ def _sets(words: int) -> Callable:
 
 
 def _tree_links(percent: int) -> Callable:
-    """Similar pairs of one part of a cluster and the documents in its tree, as far as they connect something new."""
+    """Links within one part of a cluster and the documents in its tree: each connected document with one of its group."""
     def links(rows: pa.Table) -> pa.Table:
         nodes, in_tree = rows["node"].to_pylist(), np.array(rows["in_tree"].to_pylist())
         sets = [np.array(x.values) for x in rows["own"]]
@@ -155,7 +156,7 @@ def _tree_links(percent: int) -> Callable:
         leaves = [held[i : i + LEAF] for i in range(0, len(held), LEAF)]
         corners = np.array([points[leaf].max(axis=0) for leaf in leaves])
         least = np.array([sizes[leaf].min() for leaf in leaves])
-        root, pairs = list(range(len(nodes))), []
+        root = list(range(len(nodes)))
 
         def top(x: int) -> int:
             while root[x] != x:
@@ -175,8 +176,9 @@ def _tree_links(percent: int) -> Callable:
             for y in found.tolist():
                 if top(x) != top(y) and enough(len(np.intersect1d(sets[x], sets[y], assume_unique=True)), sizes[y], sizes[x]):
                     root[top(x)] = top(y)
-                    pairs.append((nodes[x], nodes[y]))
-        return pa.table({"a": pa.array([a for a, _ in pairs], pa.int64()), "b": pa.array([b for _, b in pairs], pa.int64())})
+        joined = [x for x in range(len(nodes)) if top(x) != x]
+        return pa.table({"a": pa.array([nodes[x] for x in joined], pa.int64()),
+                         "b": pa.array([nodes[top(x)] for x in joined], pa.int64())})
     return links
 
 

@@ -18,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.tables import lookup_side, packed, saved, table, text_of
+from starmart.llm.tables import lookup_side, packed, table, text_of
+from starmart.session import saved
 
 #: Trusted texts the model is fitted on: rows, and characters of all of them.
 SAMPLE_ROWS = 20_000

@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.tables import lookup_side, packed, saved, table, text_of
+from starmart.llm.tables import lookup_side, packed, table, text_of
+from starmart.session import saved
 
 #: Kind, pattern, group that holds the value, characters the value needs, what else it must contain.
 KINDS = (

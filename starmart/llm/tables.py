@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.lookups import checked_broadcast
-from starmart.session import checkpoint_root
+from starmart.session import saved
 
 #: Characters that count as white space, as a regular-expression class body.
 SPACE = r"\x20\x09-\x0D"
@@ -26,12 +26,6 @@ def text_of(column: str | Column) -> Column:
     return F.coalesce(column if isinstance(column, Column) else F.col(column), F.lit(""))
 
 
-def saved(df: DataFrame) -> DataFrame:
-    """``df`` written to the shared checkpoint folder; later jobs read it from there."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def lookup_side(df: DataFrame, max_rows: int = 200_000) -> DataFrame:
     """A saved table to join against: broadcast while small, else a shuffle join.
 
