@@ -33,10 +33,12 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return moved.unionByName(low.select("a", F.col("m").alias("b"))).distinct()
 
 
-def _fingerprint(edges: DataFrame) -> tuple:
-    """Count and hash sums of the edges; the same for the same set of edges."""
-    return tuple(edges.agg(F.count(F.lit(1)), *[
-        F.sum(F.xxhash64(F.lit(seed), "a", "b").cast("decimal(38,0)")) for seed in (1, 2)]).first())
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether every node either is a centre or hangs on exactly one."""
+    roles = edges.select(F.col("a").alias("node"), F.lit(1).alias("hangs")).unionByName(
+        edges.select(F.col("b").alias("node"), F.lit(0).alias("hangs")))
+    mixed = roles.groupBy("node").agg(F.sum("hangs").alias("n"), F.min("hangs").alias("least"))
+    return mixed.where((F.col("n") > 1) | ((F.col("n") == 1) & (F.col("least") == 0))).isEmpty()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -45,15 +47,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ``edges`` has columns ``a`` and ``b`` (undirected). Alternating large-star
     and small-star rounds (Kiveris et al., "Connected Components in MapReduce and
     Beyond", 2014) turn each component into a star around its minimum in
-    O(log^2 n) rounds; they go on until a round changes nothing. Returns
+    O(log^2 n) rounds; they go on until only stars are left. Returns
     (node, component).
     """
     current = saved(edges.where(F.col("a") != F.col("b"))
                     .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    before, now = None, _fingerprint(current)
-    while now != before:
+    while not _all_stars(current):
         current = saved(_small_star(saved(_large_star(current))))
-        before, now = now, _fingerprint(current)
     roots = current.select(F.col("b").alias("node")).distinct().withColumn("component", F.col("node"))
     members = current.select(F.col("a").alias("node"), F.col("b").alias("component"))
     return members.unionByName(roots.join(members.select("node"), "node", "left_anti"))
