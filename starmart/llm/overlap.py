@@ -30,6 +30,8 @@ WORDS = 3
 PERCENT = 90
 #: Dimensions of a point, documents in a leaf of a tree, in a tree, and searched in one task.
 GROUPS, LEAF, TREE, PART = 64, 16, 128, 512
+#: Trees for one cluster in a round of the search.
+TREES = 16
 
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 _BASE = 0x9E3779B97F4A7C15
@@ -147,6 +149,7 @@ def _sets(words: int) -> Callable:
 def _tree_links(percent: int) -> Callable:
     """Links within one part of a cluster and the documents in its tree: each connected document with one of its group."""
     def links(rows: pa.Table) -> pa.Table:
+        # A document of the tree that is also searched in this part comes twice; both stand for the same node.
         nodes, in_tree = rows["node"].to_pylist(), np.array(rows["in_tree"].to_pylist())
         sets = [np.array(x.values) for x in rows["own"]]
         sizes = np.array(list(map(len, sets)))
@@ -175,8 +178,10 @@ def _tree_links(percent: int) -> Callable:
             found = found[enough(np.minimum(points[found], points[x]).sum(axis=1), sizes[found], sizes[x])]
             for y in found.tolist():
                 if top(x) != top(y) and enough(len(np.intersect1d(sets[x], sets[y], assume_unique=True)), sizes[y], sizes[x]):
-                    root[top(x)] = top(y)
-        joined = [x for x in range(len(nodes)) if top(x) != x]
+                    # The smallest node leads, as it will in the components.
+                    low, high = sorted((top(x), top(y)), key=nodes.__getitem__)
+                    root[high] = low
+        joined = [x for x in range(len(nodes)) if nodes[top(x)] != nodes[x]]
         return pa.table({"a": pa.array([nodes[x] for x in joined], pa.int64()),
                          "b": pa.array([nodes[top(x)] for x in joined], pa.int64())})
     return links
@@ -186,17 +191,22 @@ def _searched(sets: DataFrame, tree: DataFrame, percent: int) -> DataFrame:
     """Links between the documents of each cluster and those of it in ``tree``."""
     sizes = lookup_side(sets.join(tree.select("cluster").distinct(), "cluster", "left_semi").groupBy("cluster").agg(
         F.ceil(F.count(F.lit(1)) / PART).cast("int").alias("parts")))
-    own = sets.join(sizes, "cluster").join(tree.select("node", F.lit(True).alias("in_tree")), "node", "left")
-    part = F.when(F.col("in_tree"), F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(
-        F.array(F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")))
-    return (own.select("cluster", "node", "own", F.coalesce("in_tree", F.lit(False)).alias("in_tree"), F.explode(part).alias("part"))
-            .groupBy("cluster", "part").applyInArrow(_tree_links(percent), "a long, b long"))
-
-
-def _some(nodes: DataFrame) -> DataFrame:
-    """As many documents of each cluster as a tree holds."""
+    # Every part of a cluster meets every tree of it.
+    trees = lookup_side(tree.groupBy("cluster").agg((F.max("tree") + 1).alias("trees")))
+    own = sets.join(sizes, "cluster").join(trees, "cluster")
+    searched = own.select("cluster", "node", "own", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int").alias("part"),
+                          F.explode(F.sequence(F.lit(0), F.col("trees") - 1)).alias("tree"), F.lit(False).alias("in_tree"))
+    held = own.join(tree.select("node", "tree"), "node").select(
+        "cluster", "node", "own", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "tree",
+        F.lit(True).alias("in_tree"))
+    return searched.unionByName(held).groupBy("cluster", "part", "tree").applyInArrow(_tree_links(percent), "a long, b long")
+
+
+def _trees(nodes: DataFrame, most: int) -> DataFrame:
+    """Documents of each cluster dealt to at most ``most`` trees."""
     order = Window.partitionBy("cluster").orderBy("node")
-    return saved(nodes.select("cluster", "node", F.row_number().over(order).alias("n")).where(F.col("n") <= TREE).drop("n"))
+    numbered = nodes.select("cluster", "node", (F.row_number().over(order) - 1).alias("n")).where(F.col("n") < most * TREE)
+    return saved(numbered.select("cluster", "node", F.floor(F.col("n") / TREE).cast("int").alias("tree")))
 
 
 def _linked(sets: DataFrame, percent: int) -> DataFrame:
@@ -205,7 +215,7 @@ def _linked(sets: DataFrame, percent: int) -> DataFrame:
     Documents once in a tree have been compared with their whole cluster. The
     search ends when the others are connected within each cluster.
     """
-    tree = _some(sets)
+    tree = _trees(sets, 1)
     links, waiting = saved(_searched(sets, tree, percent)), sets.select("cluster", "node")
     while True:
         components = saved(connected_components(links))
@@ -215,7 +225,7 @@ def _linked(sets: DataFrame, percent: int) -> DataFrame:
         labelled = waiting.join(components, "node", "left").withColumn("label", F.coalesce("component", "node"))
         main = (labelled.groupBy("cluster", "label").agg(F.count(F.lit(1)).alias("n"))
                 .groupBy("cluster").agg(F.max_by("label", F.struct("n", "label")).alias("main")))
-        tree = _some(labelled.join(saved(main), "cluster").where("label != main"))
+        tree = _trees(labelled.join(saved(main), "cluster").where("label != main"), TREES)
         if tree.isEmpty():
             return components
         links = saved(links.unionByName(_searched(sets, tree, percent)))
