@@ -39,7 +39,7 @@ def star_model(num_features: int = 1 << 15) -> Pipeline:
     star values."""
     tokens = RegexTokenizer(inputCol="text", outputCol="words", pattern=r"\p{L}+", gaps=False, toLowercase=True)
     tf = HashingTF(inputCol="words", outputCol="tf", numFeatures=num_features)
-    idf = IDF(inputCol="tf", outputCol="features", minDocFreq=2)
+    idf = IDF(inputCol="tf", outputCol="features")
     clf = LogisticRegression(featuresCol="features", labelCol="label", family="multinomial",
                              maxIter=30, regParam=0.01, probabilityCol="probability")
     return Pipeline(stages=[tokens, tf, idf, clf])
