@@ -52,5 +52,6 @@ def word_count(text: Column) -> Column:
 
 def letter_terms(text: Column, min_length: int = 3) -> Column:
     """Array of lower-cased maximal runs of Unicode letters, at least ``min_length`` long."""
-    pieces = F.split(F.lower(text), r"[^\p{L}]+")
+    # Lower-casing can add marks that aren't letters, so it comes after the split.
+    pieces = F.transform(F.split(text, r"[^\p{L}]+"), F.lower)
     return F.filter(pieces, lambda t: F.length(t) >= min_length)

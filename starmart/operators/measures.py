@@ -4,12 +4,21 @@ joined back afterwards."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions import read_int32, token_count
 
 
+def distinct_reviews(review: DataFrame, *derived: Column) -> DataFrame:
+    """Distinct review rows, plus ``derived`` columns.
+
+    A digest stands for the text, so that no shuffle carries whole texts.
+    """
+    others = [name for name in review.columns if name != "text"]
+    return review.select(*others, F.sha2("text", 256).alias("text_sha256"), *derived).distinct()
+
+
 def checkin_tokens_per_business(checkin: DataFrame, alias: str = "tokens") -> DataFrame:
     """Check-in tokens per business over all its rows, without exploding the lists.
 

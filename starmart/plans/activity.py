@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions import calendar_day
-from starmart.operators.measures import checkin_tokens_per_business
+from starmart.operators.measures import checkin_tokens_per_business, distinct_reviews
 from starmart.operators.topk import top_k_per_group
+from starmart.session import saved
 from starmart.sources import load_sources
 
 
@@ -54,7 +55,7 @@ LEFT JOIN c ON c.business_id = ids.business_id"""
 def user_activity_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per user row: distinct reviews, tips, mean rating given, review-day span and active days."""
     s = load_sources(spark, source_dir)
-    rows = s.review.where(F.col("user_id").isNotNull()).distinct()
+    rows = saved(distinct_reviews(s.review.where(F.col("user_id").isNotNull())))
     stars = rows.groupBy("user_id").agg(F.avg("stars").alias("mean_stars_given"))
     reviews = (rows.select("user_id", "review_id").distinct().groupBy("user_id")
                .agg(F.count(F.lit(1)).alias("reviews")))
@@ -173,7 +174,7 @@ def business_rolling_rating(spark: SparkSession, source_dir: str) -> DataFrame:
     of calendar days, not by its review volume.
     """
     r = load_sources(spark, source_dir).review
-    base = r.where(F.col("business_id").isNotNull() & F.col("date").isNotNull()).distinct()
+    base = distinct_reviews(r.where(F.col("business_id").isNotNull() & F.col("date").isNotNull()))
     daily = base.groupBy("business_id", calendar_day(F.col("date")).alias("review_day")).agg(
         F.count(F.lit(1)).alias("n"), F.sum("stars").alias("s"), F.count("stars").alias("ns"))
     epoch = F.unix_date(F.col("review_day"))

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from starmart.functions import explode_tokens, read_int32, split_tokens, strict_datetime, tip_day, token_count
+from starmart.operators.measures import distinct_reviews
+from starmart.session import saved
 from starmart.sources import SCHEMAS, load_sources
 
 BLANK_TEXT = r"^[ \t\n\r]*\z"
@@ -18,7 +20,7 @@ def duplicate_review_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Review ids found in more than one row: copies, distinct versions, conflict flag."""
     r = load_sources(spark, source_dir).review
     copies = r.groupBy("review_id").agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
-    versions = r.distinct().groupBy("review_id").agg(F.count(F.lit(1)).alias("versions"))
+    versions = distinct_reviews(r).groupBy("review_id").agg(F.count(F.lit(1)).alias("versions"))
     return copies.join(versions, "review_id").select(
         "review_id", "copies", "versions", (F.col("versions") > 1).alias("conflicting"))
 
@@ -44,7 +46,8 @@ def orphan_key_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     tables = load_sources(spark, source_dir).as_dict()
     parts = []
     for child, key, parent, parent_key in REFERENCES:
-        known = tables[parent].select(F.col(parent_key).alias(key)).distinct().withColumn("_known", F.lit(True))
+        # Saved, so that Spark can split the rows of a hot key.
+        known = saved(tables[parent].select(F.col(parent_key).alias(key)).distinct().withColumn("_known", F.lit(True)))
         flagged = tables[child].select(key).join(known, key, "left")
         orphan = F.col(key).isNotNull() & F.col("_known").isNull()
         parts.append(flagged.agg(
@@ -151,8 +154,8 @@ TIP_DEFECTS = ["null_user", "unknown_user", "null_business", "unknown_business",
 def tip_quality_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Tip rows per data-quality defect; a row may have several."""
     s = load_sources(spark, source_dir)
-    users = s.reviewer.select("user_id").distinct().withColumn("_u", F.lit(True))
-    businesses = s.business.select("business_id").distinct().withColumn("_b", F.lit(True))
+    users = saved(s.reviewer.select("user_id").distinct().withColumn("_u", F.lit(True)))
+    businesses = saved(s.business.select("business_id").distinct().withColumn("_b", F.lit(True)))
     t = s.tip.join(users, "user_id", "left").join(businesses, "business_id", "left")
     cc = F.col("compliment_count")
     flags = t.agg(

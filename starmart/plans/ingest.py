@@ -6,9 +6,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions import read_int32, strict_datetime
-from starmart.plans.star import StarSchema
-from starmart.sources import SCHEMAS, read_multiline_csv
+from starmart.functions import calendar_day, read_int32, strict_datetime
+from starmart.plans.star import REVIEW_KEY_COLUMNS, review_days
+from starmart.plans.warehouse import DateDimensionLoader, load_date_dimension, stored_star
+from starmart.session import saved
+from starmart.sources import (
+    SCHEMAS,
+    Sources,
+    append_table,
+    overwrite_table,
+    read_multiline_csv,
+    read_warehouse_table,
+)
 
 TIP_COLUMNS = ["user_id", "business_id", "text", "date", "compliment_count"]
 
@@ -39,34 +48,47 @@ def ingest_tip_files(spark: SparkSession, csv_path: str, target: str, escape: st
     return out_ok, out_bad
 
 
-FACT_KEY = ["review_id", "user_id", "business_id", "time_id", "stars"]
+LOADED_REVIEWS = "loaded_reviews"
 
 
-def new_fact_rows(candidates: DataFrame, stored: DataFrame) -> DataFrame:
-    """Fact rows whose (review, user, business, day key, stars) is not stored yet;
-    NULLs compare equal."""
-    cond = None
-    for c in FACT_KEY:
-        term = candidates[c].eqNullSafe(stored[c])
-        cond = term if cond is None else cond & term
-    return candidates.join(stored.select(*FACT_KEY), cond, "left_anti")
+def _loadable(review: DataFrame) -> DataFrame:
+    return (review.where(F.col("date").isNotNull() & F.col("user_id").isNotNull())
+            .select(*REVIEW_KEY_COLUMNS).distinct())
 
 
-def load_new_reviews(star: StarSchema, fact_path: str) -> int:
-    """Append to the stored review fact only the rows it lacks; returns their number.
+def load_first_reviews(spark: SparkSession, sources: Sources, target: str) -> None:
+    """Start the warehouse folder ``target``: its date dimension and its reviews, replacing earlier ones."""
+    load_date_dimension(spark, sources, target)
+    overwrite_table(_loadable(sources.review), target, LOADED_REVIEWS)
 
-    The new rows are saved with a checkpoint before counting and appending,
-    so the count is what was written.
+
+def load_new_reviews(spark: SparkSession, sources: Sources, target: str) -> int:
+    """Append the reviews that ``target`` lacks; returns their number.
+
+    A review is new when no stored one has the same ids, full time and rating
+    (NULLs compare equal), so only narrow source rows are compared. Unseen days
+    are appended to the stored date dimension first, which never renumbers a day.
+    A load that fails on its way can be repeated.
     """
-    spark = star.spark
-    stored = spark.read.parquet(fact_path)
-    fresh = new_fact_rows(star.fact_review, stored).checkpoint(eager=True)
+    reviews, stored = _loadable(sources.review), read_warehouse_table(spark, target, LOADED_REVIEWS)
+    fresh = saved(reviews.join(stored, [reviews[c].eqNullSafe(stored[c]) for c in REVIEW_KEY_COLUMNS], "left_anti"))
     added = fresh.count()
     if added:
-        fresh.write.mode("append").parquet(fact_path)
+        DateDimensionLoader(spark, target).append(review_days(fresh))
+        append_table(fresh, target, LOADED_REVIEWS)
     return added
 
 
+def loaded_review_fact(spark: SparkSession, sources: Sources, target: str) -> DataFrame:
+    """The review fact of the stored reviews.
+
+    Its three counts change with every load, so they are added here and not stored.
+    """
+    star = stored_star(spark, sources, target)
+    stored = read_warehouse_table(spark, target, LOADED_REVIEWS).withColumn("day", calendar_day(F.col("date")))
+    return star.with_review_counts(stored.join(star.day_lookup, "day"))
+
+
 def merge_business_snapshot(stored: DataFrame, snapshot: DataFrame) -> DataFrame:
     """Upsert: every business in the snapshot takes the snapshot's rows; the
     others keep their stored rows."""

@@ -7,15 +7,16 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import IDF, CountVectorizer, HashingTF, RegexTokenizer, StopWordsRemover
+from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.operators.keys import dense_keys
 from starmart.operators.lookups import checked_broadcast
 from starmart.operators.topk import top_k_per_group
+from starmart.session import saved
 from starmart.sources import load_sources
 
 SEED = 7
@@ -79,7 +80,7 @@ def _rating_matrix(review: DataFrame, business: DataFrame) -> DataFrame:
              .join(known, "business_id", "left_semi")
              .select("user_id", "business_id", "review_id", "stars").distinct()
              .groupBy("user_id", "business_id")
-             .agg(F.coalesce(F.avg("stars"), F.lit(3.0)).cast("float").alias("rating")))
+             .agg(F.avg("stars").cast("float").alias("rating")))
     return rated
 
 
@@ -101,7 +102,8 @@ def recommend_businesses(review: DataFrame, business: DataFrame, top_n: int = TO
             .select(F.col("u").cast("int").alias("u"), F.col("i").cast("int").alias("i"), "rating"))
     als = ALS(userCol="u", itemCol="i", ratingCol="rating", rank=rank, maxIter=max_iter, regParam=reg,
               seed=SEED, coldStartStrategy="drop", nonnegative=True)
-    model = als.fit(data)
+    # Reviews without stars teach nothing, but their businesses aren't recommended again.
+    model = als.fit(data.where("rating is not null"))
     history = data.groupBy("u").agg(F.count(F.lit(1)).alias("seen"))
     tier = F.greatest(F.lit(1), F.ceil(F.log(4.0, F.col("seen")))).cast("int")
     tiers = history.withColumn("tier", tier)
@@ -134,29 +136,37 @@ TOPICS = 8
 TOPIC_TERMS = 6
 
 
-def topic_clusters(review: DataFrame, k: int = TOPICS, vocab: int = 4000, max_iter: int = 15) -> DataFrame:
+def _theme_terms(themed: DataFrame) -> DataFrame:
+    """The words that stand out in each theme: frequent there, and rarer in the others."""
+    counts = themed.select("topic", F.explode("words").alias("word")).groupBy("topic", "word").agg(F.count(F.lit(1)).alias("n"))
+    scored = counts.withColumn("score", F.col("n") * F.col("n") / F.sum("n").over(Window.partitionBy("word")))
+    top = top_k_per_group(scored, ["topic"], [F.col("score").desc(), F.col("word").asc()], TOPIC_TERMS)
+    ranked = F.sort_array(F.collect_list(F.struct("rank", "word")))
+    return top.groupBy("topic").agg(F.array_join(ranked["word"], ", ").alias("topic_terms"))
+
+
+def topic_clusters(review: DataFrame, k: int = TOPICS, max_iter: int = 15) -> DataFrame:
     """LDA themes over distinct review texts: each review's dominant theme and
-    the theme's most weighted terms."""
-    docs = review.where(F.col("text").isNotNull()).select("review_id", "business_id", "text").distinct()
+    the words that stand out in it. A text without words has no theme (NULL)."""
+    texts = review.where(F.col("text").isNotNull()).select("review_id", "business_id", "text").distinct()
     tokens = RegexTokenizer(inputCol="text", outputCol="raw_words", pattern=r"\p{L}{3,}", gaps=False,
                             toLowercase=True)
     stop = StopWordsRemover(inputCol="raw_words", outputCol="words")
-    counts = CountVectorizer(inputCol="words", outputCol="features", vocabSize=vocab, minDF=3)
+    hashed = HashingTF(inputCol="words", outputCol="features")
+    docs = saved(hashed.transform(stop.transform(tokens.transform(texts)).drop("text", "raw_words")))
     lda = LDA(k=k, maxIter=max_iter, seed=SEED, optimizer="online", featuresCol="features",
               topicDistributionCol="mix")
-    model = Pipeline(stages=[tokens, stop, counts, lda]).fit(docs)
-    vocab_terms = model.stages[2].vocabulary
-    described = model.stages[3].describeTopics(TOPIC_TERMS).collect()
-    spark = review.sparkSession
-    names = spark.createDataFrame(
-        [(int(r["topic"]), ", ".join(vocab_terms[i] for i in r["termIndices"])) for r in described],
-        "topic int, topic_terms string")
-    mixed = model.transform(docs).select("review_id", "business_id", vector_to_array("mix").alias("m"))
-    best = mixed.select("review_id", "business_id",
-                        F.array_max("m").alias("topic_weight"),
-                        (F.array_position("m", F.array_max("m")) - 1).cast("int").alias("topic"))
-    return best.join(checked_broadcast(names, 1000), "topic").select(
-        "review_id", "business_id", "topic", "topic_weight", "topic_terms")
+    worded = docs.where(F.size("words") > 0)
+    if worded.isEmpty():
+        return docs.select("review_id", "business_id", F.lit(None).cast("int").alias("topic"),
+                           F.lit(None).cast("double").alias("topic_weight"), F.lit(None).cast("string").alias("topic_terms"))
+    mixed = lda.fit(worded).transform(worded).withColumn("m", vector_to_array("mix"))
+    themed = saved(mixed.select("review_id", "business_id", "words", F.array_max("m").alias("topic_weight"),
+                                (F.array_position("m", F.array_max("m")) - 1).cast("int").alias("topic")))
+    names = checked_broadcast(saved(_theme_terms(themed)), 1000)
+    columns = ["review_id", "business_id", "topic", "topic_weight", "topic_terms"]
+    return themed.join(names, "topic").select(columns).unionByName(
+        docs.where(F.size("words") == 0).select("review_id", "business_id"), allowMissingColumns=True)
 
 
 def review_topic_clusters(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from starmart.functions import normalize_city
 from starmart.operators.lookups import checked_broadcast
+from starmart.operators.measures import distinct_reviews
 from starmart.operators.topk import top_k_per_group
 from starmart.plans.star import StarSchema
 from starmart.plans.warehouse import BRIDGE_CTE, CITY_SQL, FACT_REVIEW_CTES
+from starmart.session import saved
 from starmart.sources import load_sources
 
 
@@ -23,6 +25,11 @@ def _fact_with_dates(star: StarSchema) -> DataFrame:
     return star.fact_review.join(dates, "time_id")
 
 
+def _fact_per_year(star: StarSchema) -> DataFrame:
+    """Fact rows per business, year and rating: few rows to multiply by places, categories and grouping sets."""
+    return _fact_with_dates(star).groupBy("business_id", "year", "stars").agg(F.count(F.lit(1)).alias("n"))
+
+
 def _fact_per_business(star: StarSchema) -> DataFrame:
     """Fact rows, summed and counted ratings per business: one row per business
     before any join that multiplies rows."""
@@ -34,9 +41,10 @@ def review_rollup_state_city_year(spark: SparkSession, source_dir: str) -> DataF
     """Review counts and mean rating rolled up state > city > year > total."""
     star = StarSchema.from_dir(spark, source_dir)
     places = star.dim_business.select("business_id", "state", "city").distinct()
-    rows = _fact_with_dates(star).join(places, "business_id")
-    agg = rows.rollup("state", "city", "year").agg(
-        F.count(F.lit(1)).alias("reviews"), F.avg("stars").alias("mean_stars"), F.grouping_id().alias("_g"))
+    rated = F.when(F.col("stars").isNotNull(), F.col("n"))
+    agg = _fact_per_year(star).join(places, "business_id").rollup("state", "city", "year").agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("reviews"),
+        F.try_divide(F.sum(F.col("stars") * F.col("n")), F.sum(rated)).alias("mean_stars"), F.grouping_id().alias("_g"))
     level = (F.when(F.col("_g") == 0, 0).when(F.col("_g") == 1, 1).when(F.col("_g") == 3, 2).otherwise(3))
     return agg.select(level.cast("int").alias("level"), "state", "city", "year", "reviews", "mean_stars")
 
@@ -53,9 +61,9 @@ FROM rows GROUP BY ROLLUP (state, city, year)"""
 def review_cube_category_year_stars(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cube of (fact row, category item) counts over category, year and stars."""
     star = StarSchema.from_dir(spark, source_dir)
-    rows = _fact_with_dates(star).join(star.bridge_category, "business_id")
+    rows = _fact_per_year(star).join(star.bridge_category, "business_id")
     agg = rows.cube("category_business", "year", "stars").agg(
-        F.grouping_id().cast("int").alias("grouping_id"), F.count(F.lit(1)).alias("reviews"))
+        F.grouping_id().cast("int").alias("grouping_id"), F.coalesce(F.sum("n"), F.lit(0)).alias("reviews"))
     return agg.select("category_business", "year", "stars", "grouping_id", "reviews")
 
 
@@ -219,7 +227,8 @@ def user_favorite_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each reviewer's most reviewed category in the fact; ties to the smallest item."""
     star = StarSchema.from_dir(spark, source_dir)
     per_pair = star.fact_review.groupBy("user_id", "business_id").agg(F.count(F.lit(1)).alias("n"))
-    counts = (per_pair.join(star.bridge_category, "business_id").groupBy("user_id", "category_business")
+    # Saved, so that Spark can split the reviewers of a hot business.
+    counts = (per_pair.join(saved(star.bridge_category), "business_id").groupBy("user_id", "category_business")
               .agg(F.sum("n").alias("reviews")))
     # Smallest (-count, item) struct: most rows first, then the smallest item.
     best = counts.groupBy("user_id").agg(F.min(F.struct((-F.col("reviews")).alias("k"),
@@ -278,7 +287,7 @@ FROM business WHERE latitude IS NOT NULL AND longitude IS NOT NULL GROUP BY 1, 2
 
 def review_vote_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Useful, funny and cool votes per business over distinct review rows."""
-    r = load_sources(spark, source_dir).review.where(F.col("business_id").isNotNull()).distinct()
+    r = distinct_reviews(load_sources(spark, source_dir).review.where(F.col("business_id").isNotNull()))
     per_review = r.groupBy("business_id", "review_id").agg(
         F.sum("useful").alias("u"), F.sum("funny").alias("f"), F.sum("cool").alias("c"))
     return per_review.groupBy("business_id").agg(

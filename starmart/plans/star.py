@@ -5,6 +5,11 @@ DataFrame. Tables used by several others (the calendar-day keys, the business
 counts) are built once. The date dimension is materialised with a reliable
 checkpoint: it is small, every fact looks its keys up, and cutting its lineage
 keeps later plans short.
+
+Counts that a fact carries are saved as tables before they are joined: Spark
+splits the rows of a hot business or user over several tasks only when the other
+side of the join comes straight from a table. For the same reason no two joins in
+a row have the same key.
 """
 
 from __future__ import annotations
@@ -35,7 +40,7 @@ from starmart.operators.measures import (
     rows_per_user,
     tips_per_user,
 )
-from starmart.session import checkpoint_root
+from starmart.session import checkpoint_root, saved
 from starmart.sources import Sources, load_sources
 
 # Batches of the date dimension, in key order.
@@ -166,8 +171,8 @@ class StarSchema:
 
     @cached_property
     def review_rows(self) -> DataFrame:
-        """Distinct (review_id, user_id, business_id, date, stars); NULLs compare equal."""
-        return self.sources.review.select(*REVIEW_KEY_COLUMNS).distinct()
+        """Distinct (review_id, user_id, business_id, date, stars), saved; NULLs compare equal."""
+        return saved(self.sources.review.select(*REVIEW_KEY_COLUMNS).distinct())
 
     @cached_property
     def keyed_reviews(self) -> DataFrame:
@@ -185,37 +190,44 @@ class StarSchema:
 
     @cached_property
     def business_review_counts(self) -> DataFrame:
-        """Businesses with both a category and a check-in token, with both counts."""
+        """Businesses with both a category and a check-in token, with both counts, saved."""
         cats = categories_per_business(self.bridge_category)
         chk = self.checkin_tokens.where(F.col("tokens") > 0).withColumnRenamed("tokens", "nb_connexion")
-        return cats.join(chk, "business_id")
+        return saved(cats.join(chk, "business_id"))
 
     @property
-    def fact_review(self) -> DataFrame:
-        accepted = self.keyed_reviews.where(F.col("time_id").isNotNull() & F.col("user_id").isNotNull())
-        counts = rows_per_user(self.review_rows)
-        return (accepted.join(self.business_review_counts, "business_id")
-                .join(counts, "user_id")
+    def accepted_reviews(self) -> DataFrame:
+        """Keyed reviews with a day and a user."""
+        return self.keyed_reviews.where(F.col("time_id").isNotNull() & F.col("user_id").isNotNull())
+
+    def with_review_counts(self, reviews: DataFrame) -> DataFrame:
+        """The review fact from accepted reviews: those of counted businesses, with the three counts."""
+        return (reviews.join(self.business_review_counts, "business_id")
+                .join(saved(rows_per_user(self.review_rows)), "user_id")
                 .select("user_id", "business_id", "review_id", F.col("time_id").cast("int").alias("time_id"),
                         "stars", "nb_categories", "nb_connexion", "review_count"))
 
+    @property
+    def fact_review(self) -> DataFrame:
+        return self.with_review_counts(self.accepted_reviews)
+
     # ---------------------------------------------------------------- tips
     @property
     def fact_tip(self) -> DataFrame:
         s = self.sources
         tips = s.tip.select("business_id", "user_id", "text", "date", "compliment_count")
-        pair = (compliments_per_pair(tips)
-                .join(reviews_per_pair(s.review), ["business_id", "user_id"], "full"))
+        # Every tip's pair is among those with compliments, so reviews of other pairs aren't needed.
+        pair = saved(compliments_per_pair(tips).join(reviews_per_pair(s.review), ["business_id", "user_id"], "left"))
         rating = s.business.select("business_id", F.col("stars").alias("avg_stars"))
+        business = saved(rating.join(self.checkin_tokens, "business_id", "full"))
         typed = tips.select(
             "business_id", "user_id",
             read_int32(F.col("compliment_count")).alias("compliment_count"),
             tip_day(F.col("date")).alias("day"),
         ).join(self.day_lookup, "day", "left")
         joined = (typed.join(pair, ["business_id", "user_id"], "left")
-                  .join(tips_per_user(tips), "user_id", "left")
-                  .join(rating, "business_id", "left")
-                  .join(self.checkin_tokens, "business_id", "left"))
+                  .join(saved(tips_per_user(tips)), "user_id", "left")
+                  .join(business, "business_id", "left"))
         zero = F.lit(0).cast("long")
         return joined.select(
             "business_id", "user_id", "compliment_count",

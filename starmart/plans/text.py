@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions import letter_terms, word_count
+from starmart.operators.measures import distinct_reviews
 from starmart.operators.topk import lower_median_from_histogram, top_k_per_group
 from starmart.plans.star import StarSchema
 from starmart.plans.warehouse import BRIDGE_CTE
@@ -25,9 +26,8 @@ def review_length_by_stars(spark: SparkSession, source_dir: str) -> DataFrame:
     The median comes from a (stars, words) histogram, so it is exact while the
     data shuffled for it is bounded by the number of distinct lengths.
     """
-    r = load_sources(spark, source_dir).review.where(F.col("text").isNotNull()).distinct()
-    words = r.select("stars", word_count(F.col("text")).alias("w"))
-    hist = words.groupBy("stars", "w").agg(F.count(F.lit(1)).alias("n"))
+    r = load_sources(spark, source_dir).review.where(F.col("text").isNotNull())
+    hist = distinct_reviews(r, word_count(F.col("text")).alias("w")).groupBy("stars", "w").agg(F.count(F.lit(1)).alias("n"))
     stats = hist.groupBy("stars").agg(
         F.sum("n").cast("long").alias("reviews"), (F.sum(F.col("w") * F.col("n")) / F.sum("n")).alias("mean_words"),
         F.max("w").cast("long").alias("max_words"))

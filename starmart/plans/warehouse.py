@@ -14,6 +14,7 @@ from pyspark.sql.types import StructField, StructType
 
 from starmart.functions import flatten_newlines, replace_commas
 from starmart.operators.keys import dense_keys, max_key, number_bounded
+from starmart.operators.lookups import checked_broadcast
 from starmart.operators.quality import count_by_label, preview, reconcile_counts
 from starmart.plans.star import (
     BATCH_NAMES,
@@ -28,7 +29,7 @@ from starmart.plans.star import (
     signup_days,
     tip_days,
 )
-from starmart.session import checkpoint_root, stable_name, work_path
+from starmart.session import checkpoint_root, saved, stable_name, work_path
 from starmart.sources import Sources, export_csv, load_sources, overwrite_table
 from starmart.sources.sinks import JdbcTarget, append_table, read_warehouse_table
 
@@ -283,6 +284,9 @@ def stored_star(spark: SparkSession, sources: Sources, target: str | JdbcTarget)
     return star
 
 
+REPORTS = ["report_date_load", "report_user_reconciliation", "report_review_loss"]
+
+
 def run_full_refresh(spark: SparkSession, sources: Sources, target: str, export_dir: str | None = None,
                      csv_single_file: bool = False) -> dict:
     """Full refresh of the warehouse in ``target`` (a Parquet folder).
@@ -293,7 +297,9 @@ def run_full_refresh(spark: SparkSession, sources: Sources, target: str, export_
     dimension. Every write overwrites, and keys depend only on the data, so a
     rerun after a failure rewrites every table identically.
 
-    Returns the load audit, the user reconciliation and the paths written.
+    Three reports are written as tables: days and keys of each date batch, source
+    users against loaded ones, and what became of every review. Returns the date
+    audit and the paths written.
     """
     export_dir = (export_dir or f"{target.rstrip('/')}/exports").rstrip("/")
     date_audit = load_date_dimension(spark, sources, target)
@@ -309,7 +315,13 @@ def run_full_refresh(spark: SparkSession, sources: Sources, target: str, export_
     overwrite_table(star.fact_review, target, "fact_review")
     export_csv(star.review_rejects, f"{export_dir}/review_rejects", single_file=csv_single_file)
     overwrite_table(star.dim_review_detail, target, "dim_review_detail")
+    overwrite_table(spark.createDataFrame(date_audit, "batch string, rows_added long, first_key int, last_key int"),
+                    target, "report_date_load")
+    overwrite_table(reconcile_counts(sources.reviewer, read_warehouse_table(spark, target, "dim_user")),
+                    target, "report_user_reconciliation")
+    overwrite_table(review_losses(star), target, "report_review_loss")
     return {
+        "reports": {name: f"{target.rstrip('/')}/{name}" for name in REPORTS},
         "date_audit": date_audit,
         "tables": {name: f"{target.rstrip('/')}/{name}" for name in WAREHOUSE_TABLES},
         "exports": {name: f"{export_dir}/{name}" for name in EXPORTS},
@@ -443,11 +455,16 @@ LOSS_REASONS = ["rejected_no_day", "no_category", "no_checkin", "no_user", "load
 
 def review_loss_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every de-duplicated review: loaded, rejected for its date, or dropped and why."""
-    star = StarSchema.from_dir(spark, source_dir)
+    return review_losses(StarSchema.from_dir(spark, source_dir))
+
+
+def review_losses(star: StarSchema) -> DataFrame:
+    """De-duplicated reviews per outcome of the fact load."""
     cats = star.bridge_category.select("business_id").distinct().withColumn("_cat", F.lit(True))
+    # One saved table and one join, so that Spark can split the reviews of a hot business.
     chk = (star.checkin_tokens.where(F.col("tokens") > 0).select("business_id")
            .withColumn("_chk", F.lit(True)))
-    labelled = star.keyed_reviews.join(cats, "business_id", "left").join(chk, "business_id", "left")
+    labelled = star.keyed_reviews.join(saved(cats.join(chk, "business_id", "full")), "business_id", "left")
     reason = (F.when(F.col("time_id").isNull(), "rejected_no_day")
               .when(F.col("_cat").isNull(), "no_category")
               .when(F.col("_chk").isNull(), "no_checkin")
@@ -477,7 +494,7 @@ def monthly_review_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def monthly_summary(fact: DataFrame, dates: DataFrame) -> DataFrame:
-    return (fact.join(F.broadcast(dates.select("time_id", "year", "month")), "time_id")
+    return (fact.join(checked_broadcast(dates.select("time_id", "year", "month")), "time_id")
             .groupBy("year", "month")
             .agg(F.count(F.lit(1)).alias("reviews"), F.avg("stars").alias("mean_stars")))
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,10 +40,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and working tables.
 
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder). Only a
-    local-mode session with neither set gets a private temporary folder; on a
-    cluster a machine-local folder would be lost with its executor, so that case
-    is an error.
+    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder). A
+    local-mode session with neither set uses its warehouse folder; on a cluster
+    that case is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -53,7 +51,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         master = spark.sparkContext.master
         if not master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running these jobs")
-        root = tempfile.mkdtemp(prefix="starmart-")
+        root = spark.conf.get("spark.sql.warehouse.dir")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

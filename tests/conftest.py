@@ -10,8 +10,9 @@ def data_root() -> str:
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = build_session("local[4]", shuffle_partitions=8)
+def spark(tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("spark"))
+    session = build_session("local[4]", shuffle_partitions=8, extra={"spark.checkpoint.dir": folder})
     yield session
 
 
