@@ -19,7 +19,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.llm.tables import KeyFilter, lookup_side, packed, table
@@ -192,21 +192,22 @@ def _searched(sets: DataFrame, tree: DataFrame, percent: int) -> DataFrame:
     sizes = lookup_side(sets.join(tree.select("cluster").distinct(), "cluster", "left_semi").groupBy("cluster").agg(
         F.ceil(F.count(F.lit(1)) / PART).cast("int").alias("parts")))
     # Every part of a cluster meets every tree of it.
-    trees = lookup_side(tree.groupBy("cluster").agg((F.max("tree") + 1).alias("trees")))
+    trees = lookup_side(tree.groupBy("cluster").agg(F.collect_set("tree").alias("trees")))
     own = sets.join(sizes, "cluster").join(trees, "cluster")
     searched = own.select("cluster", "node", "own", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int").alias("part"),
-                          F.explode(F.sequence(F.lit(0), F.col("trees") - 1)).alias("tree"), F.lit(False).alias("in_tree"))
+                          F.explode("trees").alias("tree"), F.lit(False).alias("in_tree"))
     held = own.join(tree.select("node", "tree"), "node").select(
         "cluster", "node", "own", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "tree",
         F.lit(True).alias("in_tree"))
     return searched.unionByName(held).groupBy("cluster", "part", "tree").applyInArrow(_tree_links(percent), "a long, b long")
 
 
-def _trees(nodes: DataFrame, most: int) -> DataFrame:
-    """Documents of each cluster dealt to at most ``most`` trees."""
-    order = Window.partitionBy("cluster").orderBy("node")
-    numbered = nodes.select("cluster", "node", (F.row_number().over(order) - 1).alias("n")).where(F.col("n") < most * TREE)
-    return saved(numbered.select("cluster", "node", F.floor(F.col("n") / TREE).cast("int").alias("tree")))
+def _trees(nodes: DataFrame, trees: Column) -> DataFrame:
+    """Documents of each cluster dealt to ``trees`` trees; what a full tree can't hold is left out."""
+    # Spark keeps the first TREE rows of a tree before the shuffle, so that a large cluster doesn't reach one task.
+    order = Window.partitionBy("cluster", "tree").orderBy("node")
+    dealt = nodes.select("cluster", "node", F.pmod(F.xxhash64("node"), trees).cast("int").alias("tree"))
+    return saved(dealt.withColumn("n", F.row_number().over(order)).where(F.col("n") <= TREE).drop("n"))
 
 
 def _linked(sets: DataFrame, percent: int) -> DataFrame:
@@ -215,7 +216,7 @@ def _linked(sets: DataFrame, percent: int) -> DataFrame:
     Documents once in a tree have been compared with their whole cluster. The
     search ends when the others are connected within each cluster.
     """
-    tree = _trees(sets, 1)
+    tree = _trees(sets, F.lit(1))
     links, waiting = saved(_searched(sets, tree, percent)), sets.select("cluster", "node")
     while True:
         components = saved(connected_components(links))
@@ -224,8 +225,10 @@ def _linked(sets: DataFrame, percent: int) -> DataFrame:
             return components
         labelled = waiting.join(components, "node", "left").withColumn("label", F.coalesce("component", "node"))
         main = (labelled.groupBy("cluster", "label").agg(F.count(F.lit(1)).alias("n"))
-                .groupBy("cluster").agg(F.max_by("label", F.struct("n", "label")).alias("main")))
-        tree = _trees(labelled.join(saved(main), "cluster").where("label != main"), TREES)
+                .groupBy("cluster").agg(F.max_by("label", F.struct("n", "label")).alias("main"),
+                                        (F.sum("n") - F.max("n")).alias("others")))
+        tree = _trees(labelled.join(saved(main), "cluster").where("label != main"),
+                      F.least(F.lit(TREES), F.ceil(F.col("others") / TREE)))
         if tree.isEmpty():
             return components
         links = saved(links.unionByName(_searched(sets, tree, percent)))
