@@ -73,8 +73,9 @@ def load_new_reviews(spark: SparkSession, sources: Sources, target: str) -> int:
     reviews, stored = _loadable(sources.review), read_warehouse_table(spark, target, LOADED_REVIEWS)
     fresh = saved(reviews.join(stored, [reviews[c].eqNullSafe(stored[c]) for c in REVIEW_KEY_COLUMNS], "left_anti"))
     added = fresh.count()
+    # Days of reviews without a user belong to the date dimension, too.
+    DateDimensionLoader(spark, target).append(review_days(sources.review))
     if added:
-        DateDimensionLoader(spark, target).append(review_days(fresh))
         append_table(fresh, target, LOADED_REVIEWS)
     return added
 
