@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.tables import SPACE, KeyFilter, lookup_side, packed, table, text_of
+from starmart.llm.tables import KeyFilter, lookup_side, packed, table, text_of
 from starmart.session import saved
 
 #: Shorter lines must be equal: one word of few is too much of a change.
@@ -26,28 +26,35 @@ WHOLE = -1
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """Every line with a word in it: ``place`` sorts as the documents do, ``line`` is a hash of the words."""
-    lines = packed(docs).select("row.doc_id", F.posexplode(F.split(text_of("row.text"), "\n")).alias("number", "text"))
-    lines = lines.withColumn("text", F.trim(F.regexp_replace("text", f"[{SPACE}]+", " "))).where("text != ''")
+    """Every line with a word in it: ``place`` sorts as the documents do, ``line`` is a hash, ``size`` its words."""
+    # Other white space becomes single spaces in the whole text at once, which spares a search in every line.
+    plain = F.regexp_replace(text_of("row.text"), r"[\x20\x09\x0B-\x0D]{2,}|[\x09\x0B-\x0D]", " ")
+    lines = packed(docs).select("row.doc_id", F.posexplode(F.split(plain, "\n")).alias("number", "text"))
+    lines = lines.withColumn("text", F.trim("text")).where("text != ''")
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.col("number").alias("line_number"))
-    return lines.select(place.alias("place"), F.unhex(F.md5("text")).alias("line"), "text")
+    size = F.octet_length("text") - F.octet_length(F.replace("text", F.lit(" "))) + 1
+    return lines.select(place.alias("place"), F.unhex(F.md5("text")).alias("line"), "text", size.alias("size"))
 
 
-def _halves(words: Column) -> Column:
+def _words(text: Column, count: Column) -> Column:
+    """The first ``count`` words of a line, or the last ones if it is negative."""
+    return F.call_function("substring_index", text, F.lit(" "), count)
+
+
+def _halves(text: Column, size: Column) -> Column:
     """Hashes of the first and of the last half, rounded down and up to meet lines one word longer or shorter."""
-    size = F.size(words)
-    keys = [F.xxhash64(F.lit(side), part) for half in (F.floor(size / 2).cast("int"), F.ceil(size / 2).cast("int"))
-            for side, part in (("first", F.slice(words, 1, half)), ("last", F.slice(words, size - half + 1, half)))]
+    less = F.floor(size / 2).cast("int")
+    keys = [F.xxhash64(F.lit(side), _words(text, half * sign)) for half in (less, size - less)
+            for side, sign in (("first", 1), ("last", -1))]
     return F.array_distinct(F.array(*keys))
 
 
 def _variants(lines: DataFrame) -> DataFrame:
     """The hash of each line without the word ``at``, and of the whole line."""
-    size = F.size("words")
-    rest = F.when(F.col("at") == WHOLE, F.xxhash64("words")).otherwise(F.xxhash64(F.concat(
-        F.slice("words", 1, F.greatest(F.col("at"), F.lit(0))), F.slice("words", F.col("at") + 2, size))))
-    return lines.select("line", "place", "words", F.explode(F.sequence(F.lit(WHOLE), size - 1)).alias("at")).select(
-        "line", "place", "at", rest.alias("rest"))
+    text, size, at = F.col("text"), F.col("size"), F.col("at")
+    rest = F.when(at == WHOLE, text).otherwise(F.trim(F.concat(_words(text, at), F.lit(" "), _words(text, at + 1 - size))))
+    return lines.select("line", "place", "text", "size", F.explode(F.sequence(F.lit(WHOLE), size - 1)).alias("at")).select(
+        "line", "place", "at", F.xxhash64(rest).alias("rest"))
 
 
 def _one_edit_apart(a: Column, b: Column) -> Column:
@@ -64,9 +71,9 @@ def _near(lines: DataFrame, halves: DataFrame) -> DataFrame:
     half = halves.select("line", F.explode("halves").alias("half"))
     common = half.groupBy("half").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("half")
     some = KeyFilter(common).mark(half, F.col("half"), "common").where("common").select("line").distinct()
-    marked = KeyFilter(some.select(F.xxhash64("line"))).mark(lines, F.xxhash64("line"), "wanted").where("wanted")
-    texts = saved(marked.groupBy("line").agg(F.min("place").alias("place"), F.first("text").alias("text"))
-                  .select("line", "place", F.split("text", " ").alias("words")).where(F.size("words") >= NEAR_WORDS))
+    marked = KeyFilter(some.select(F.xxhash64("line"))).mark(lines.where(F.col("size") >= NEAR_WORDS), F.xxhash64("line"), "wanted").where("wanted")
+    texts = saved(marked.groupBy("line").agg(F.min("place").alias("place"), F.first("text").alias("text"),
+                                               F.first("size").alias("size")))
     variants = _variants(texts)
     first = (variants.groupBy("rest", "at").agg(F.min(F.struct("place", "line")).alias("first"), F.count(F.lit(1)).alias("n"))
              .groupBy("rest").agg(F.collect_list(F.struct("at", "first")).alias("firsts"), F.sum("n").alias("n")).where("n > 1"))
@@ -77,7 +84,7 @@ def _near(lines: DataFrame, halves: DataFrame) -> DataFrame:
     best = F.array_min(F.transform(fits, lambda f: f["first"]))
     pairs = (met.select("line", "place", best.alias("best")).where("best.place < place")
              .groupBy("line").agg(F.min("best").alias("best")).select("line", "best.place", F.col("best.line").alias("other")))
-    words = texts.select("line", "words")
+    words = texts.select("line", F.split("text", " ").alias("words"))
     return (pairs.join(words, "line").join(words.toDF("other", "other_words"), "other")
             .where(_one_edit_apart(F.col("words"), F.col("other_words"))).select("line", F.col("place").alias("near")))
 
@@ -93,8 +100,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     that is kept stays in all of them.
     """
     lines = _lines(docs)
-    words = F.split("text", " ")
-    outlines = saved(lines.select("place", "line", F.when(F.size(words) >= NEAR_WORDS, _halves(words)).alias("halves")))
+    halves = F.when(F.col("size") >= NEAR_WORDS, _halves(F.col("text"), F.col("size")))
+    outlines = saved(lines.select("place", "line", halves.alias("halves")))
     distinct = saved(outlines.groupBy("line").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n"),
                                                   F.first("halves").alias("halves")))
     near = _near(lines, distinct.where("halves is not null"))
