@@ -3,8 +3,8 @@
 Each job reads a source table as a stream of files with a declared schema, keeps
 its state in a checkpoint under the shared checkpoint folder, and writes to a
 table in a way that a restarted or repeated micro-batch cannot duplicate: a
-file sink with its commit log, a complete-mode overwrite, or one folder per
-batch id replaced on re-execution. The ``(spark, source_dir)`` functions run the
+file sink with its commit log, or one folder per batch id replaced on
+re-execution. Counts are written only where a batch changed them. The ``(spark, source_dir)`` functions run the
 stream until the data available at start is consumed and return the table it
 maintains; running them again resumes from the checkpoint.
 """
@@ -20,7 +20,7 @@ from starmart.session import stable_name, work_path
 from starmart.sources import SCHEMAS, read_stream_table
 
 # Bump when a job's state layout changes so old checkpoints are not reused.
-STATE_VERSION = "v1"
+STATE_VERSION = "v2"
 
 
 class StreamPaths:
@@ -67,31 +67,48 @@ def _read_batches(spark: SparkSession, table: str, schema: str, before: int | No
     return df.drop("batch")
 
 
+def run_counts(counts: DataFrame, table: str, paths: StreamPaths) -> str:
+    """Keep ``counts`` in ``table``: each micro-batch adds the rows it changed."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        _write_batch_folder(batch, table, batch_id)
+
+    q = (counts.writeStream.outputMode("update").foreachBatch(write)
+         .option("checkpointLocation", paths.checkpoint).trigger(availableNow=True).start())
+    _finish(q)
+    return table
+
+
+def read_counts(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    """The current count, the last column of ``schema``, of each key before it.
+
+    These counts only grow, so the largest one written is the latest.
+    """
+    written = _read_batches(spark, table, schema)
+    *keys, count = written.columns
+    return written.groupBy(*keys).agg(F.max(count).alias(count))
+
+
 # ------------------------------------------------------------ check-in totals
 
+CHECKIN_SCHEMA = "business_id string, tot_checkin bigint"
+
+
 def checkin_totals_stream(checkins: DataFrame) -> DataFrame:
     """Running check-in token totals per business (stateful aggregation)."""
     return (checkins.select("business_id", token_count(F.col("date")).alias("n"))
             .groupBy("business_id").agg(F.sum("n").cast("long").alias("tot_checkin")))
 
 
-def run_checkin_totals(checkins: DataFrame, paths: StreamPaths, trigger_once: bool = True) -> str:
-    table = paths.table("checkin_totals")
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.where(F.col("tot_checkin") > 0).write.mode("overwrite").parquet(table)
-
-    q = (checkin_totals_stream(checkins).writeStream.outputMode("complete").foreachBatch(write)
-         .option("checkpointLocation", paths.checkpoint).trigger(availableNow=True).start())
-    _finish(q)
-    return table
+def run_checkin_totals(checkins: DataFrame, paths: StreamPaths) -> str:
+    totals = checkin_totals_stream(checkins).where(F.col("tot_checkin") > 0)
+    return run_counts(totals, paths.table("checkin_totals"), paths)
 
 
 def stream_checkin_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Running check-in totals per business, kept by a restartable stream."""
     paths = StreamPaths(spark, "checkin_totals", source_dir)
     table = run_checkin_totals(_stream(spark, source_dir, "checkin"), paths)
-    return spark.read.parquet(table)
+    return read_counts(spark, table, CHECKIN_SCHEMA)
 
 
 # ------------------------------------------------------------ de-duplication
@@ -160,55 +177,41 @@ def _review_days(reviews: DataFrame) -> DataFrame:
             .dropDuplicates(["business_id", "review_day", "review_id"]))
 
 
+DAY_SCHEMA = "business_id string, review_day date, reviews bigint"
+
+
+def _day_counts(reviews: DataFrame) -> DataFrame:
+    return _review_days(reviews).groupBy("business_id", "review_day").agg(F.count(F.lit(1)).alias("reviews"))
+
+
 def run_daily_review_counts(reviews: DataFrame, paths: StreamPaths) -> str:
     """Distinct reviews per business and day; no watermark, so late rows for old
     days still update their day."""
-    table = paths.table("daily_counts")
-    counts = _review_days(reviews).groupBy("business_id", "review_day").agg(F.count(F.lit(1)).alias("reviews"))
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table)
-
-    q = (counts.writeStream.outputMode("complete").foreachBatch(write)
-         .option("checkpointLocation", paths.checkpoint).trigger(availableNow=True).start())
-    _finish(q)
-    return table
+    return run_counts(_day_counts(reviews), paths.table("daily_counts"), paths)
 
 
 def stream_daily_review_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per-business daily distinct review counts kept by a stream."""
     paths = StreamPaths(spark, "daily_review_counts", source_dir)
-    return spark.read.parquet(run_daily_review_counts(_stream(spark, source_dir, "review"), paths))
+    return read_counts(spark, run_daily_review_counts(_stream(spark, source_dir, "review"), paths), DAY_SCHEMA)
 
 
 # ------------------------------------------------------------------ alerts
 
 # Distinct reviews of one business in one calendar day that raise an alert.
 HOT_DAY_THRESHOLD = 50
-ALERT_SCHEMA = "business_id string, review_day date, reviews bigint"
 
 
 def run_hot_day_alerts(reviews: DataFrame, paths: StreamPaths, threshold: int = HOT_DAY_THRESHOLD) -> str:
-    """One alert per (business, day) when its distinct reviews first reach the threshold."""
-    spark = reviews.sparkSession
-    alerts = paths.table("alerts")
-    counts = _review_days(reviews).groupBy("business_id", "review_day").agg(F.count(F.lit(1)).alias("reviews"))
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        earlier = _read_batches(spark, alerts, ALERT_SCHEMA, before=batch_id).select("business_id", "review_day")
-        new = batch.where(F.col("reviews") >= threshold).join(earlier, ["business_id", "review_day"], "left_anti")
-        _write_batch_folder(new, alerts, batch_id)
-
-    q = (counts.writeStream.outputMode("update").foreachBatch(write)
-         .option("checkpointLocation", paths.checkpoint).trigger(availableNow=True).start())
-    _finish(q)
-    return alerts
+    """Counts of the (business, day) pairs whose distinct reviews reach the threshold,
+    written again when more reviews of such a day arrive."""
+    return run_counts(_day_counts(reviews).where(F.col("reviews") >= threshold), paths.table("alerts"), paths)
 
 
 def stream_hot_business_days(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Alerts for business days with at least fifty distinct reviews."""
+    """One alert per business day with at least fifty distinct reviews, and their current number."""
     paths = StreamPaths(spark, "hot_business_days", source_dir)
-    return _read_batches(spark, run_hot_day_alerts(_stream(spark, source_dir, "review"), paths), ALERT_SCHEMA)
+    return read_counts(spark, run_hot_day_alerts(_stream(spark, source_dir, "review"), paths), DAY_SCHEMA)
 
 
 # ------------------------------------------------------------ hourly windows

@@ -49,7 +49,7 @@ def test_checkin_totals_match_batch(spark, feed, tmp_path):
     for i, part in enumerate(parts):
         _arrive(part, folder, i)
         table = jobs.run_checkin_totals(_stream(spark, folder, "checkin"), paths)
-    got = spark.read.parquet(table)
+    got = jobs.read_counts(spark, table, jobs.CHECKIN_SCHEMA)
     want = jobs.checkin_totals_stream(src).where(F.col("tot_checkin") > 0)
     assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
 
@@ -79,13 +79,12 @@ def test_daily_counts_and_alerts_with_late_rows(spark, feed, tmp_path):
     want = (src.where(F.col("business_id").isNotNull() & F.col("date").isNotNull())
             .groupBy("business_id", F.col("date").cast("date").alias("review_day"))
             .agg(F.countDistinct("review_id").alias("reviews")))
-    got = spark.read.parquet(table)
+    got = jobs.read_counts(spark, table, jobs.DAY_SCHEMA)
     assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
-    fired = jobs._read_batches(spark, alerts, jobs.ALERT_SCHEMA)
-    hot = want.where(F.col("reviews") >= 2).select("business_id", "review_day")
+    fired = jobs.read_counts(spark, alerts, jobs.DAY_SCHEMA)
+    hot = want.where(F.col("reviews") >= 2)
     assert fired.count() == fired.select("business_id", "review_day").distinct().count()  # once per pair
-    assert fired.select("business_id", "review_day").exceptAll(hot).isEmpty()
-    assert hot.exceptAll(fired.select("business_id", "review_day")).isEmpty()
+    assert fired.exceptAll(hot).isEmpty() and hot.exceptAll(fired).isEmpty()  # with the final number of reviews
 
 
 def test_date_feed_keys_each_day_once(spark, feed, tmp_path):
