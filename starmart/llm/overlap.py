@@ -54,7 +54,7 @@ def _powers(base: int, size: int) -> np.ndarray:
 _UP, _DOWN = _powers(_BASE, 1 << 12), _powers(pow(_BASE, -1, 1 << 64), 1 << 12)
 
 
-def _word_hashes(text: str) -> np.ndarray:
+def word_hashes(text: str) -> np.ndarray:
     """A hash of each word, A-Z in lower case; words stand between ASCII white space."""
     global _UP, _DOWN
     data, at, parts = text.encode("utf-8", "surrogatepass").translate(_LOWER), 0, []
@@ -79,7 +79,7 @@ def _word_hashes(text: str) -> np.ndarray:
 
 def shingles(text: str, words: int) -> np.ndarray:
     """Sorted hashes of the distinct ``words``-grams of ``text``; a shorter text is one as a whole."""
-    hashes = _word_hashes(text)
+    hashes = word_hashes(text)
     if not len(hashes):
         return hashes
     size = min(words, len(hashes))

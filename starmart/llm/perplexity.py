@@ -7,6 +7,10 @@ into shards of bounded size by the character before the predicted one: a triple,
 its context and everything it falls back to share that character, so a shard
 scores its own positions and a document's scores just add up. Documents whose
 perplexity lies above a quantile of the trusted texts in their language go.
+
+Text that repeats the same words over and over is no surprise to such a model. So
+the words that equal the one 1, 2, ... places before are counted too, and documents
+with far more of them than trusted texts have go as well.
 """
 
 from __future__ import annotations
@@ -18,7 +22,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.tables import lookup_side, packed, table, text_of
+from starmart.llm.overlap import word_hashes
+from starmart.llm.tables import lookup_side, packed, table
 from starmart.session import saved
 
 #: Trusted texts the model is fitted on: rows, and characters of all of them.
@@ -31,6 +36,9 @@ QUANTILE = 0.99
 MARGIN = 1.25
 #: Surprise beyond the threshold, summed over a text in nats, that it takes to reject it: a few odd words don't.
 EVIDENCE = 30.0
+#: Distances at which repeated words are counted, and how many beyond the limit it takes to reject a text.
+DISTANCES = 8
+ECHOES = 5
 
 _BITS = 21
 _START = 0x10FFFF + 1
@@ -134,6 +142,12 @@ def _scores(levels: dict[int, _Table], triples: np.ndarray) -> np.ndarray:
     return score
 
 
+def _echoes(text: str) -> list[int]:
+    """The number of words, then how many equal the word 1, 2, ... ``DISTANCES`` places before."""
+    words = word_hashes(text)
+    return [len(words), *(int((words[d:] == words[:-d]).sum()) for d in range(1, DISTANCES + 1))]
+
+
 def _scorer(shard: pa.Table, part: int, parts: int) -> Callable:
     """For ``mapInArrow``: add to ``score`` the positions that this shard answers for."""
     level, key, value = (shard[name].to_numpy() for name in ("level", "key", "value"))
@@ -149,21 +163,23 @@ def _scorer(shard: pa.Table, part: int, parts: int) -> Callable:
                 # Slices keep the memory for a very long text small.
                 sums.append(before + sum(float(_scores(levels, triples[i : i + 500_000]).sum())
                                          for i in range(0, len(triples), 500_000)))
-            yield pa.record_batch([batch["row"], pa.array(sums, pa.float64())], names=["row", "score"])
+            echoes = batch["echoes"] if part else pa.array(
+                [_echoes(text.as_py() or "") for text in batch["row"].field("text")], pa.list_(pa.int64()))
+            yield pa.record_batch([batch["row"], pa.array(sums, pa.float64()), echoes], names=["row", "score", "echoes"])
     return score
 
 
 def perplexities(docs: DataFrame, model: DataFrame) -> DataFrame:
-    """Every row of ``docs`` as ``row`` with its ``perplexity`` per character; NULL without text."""
+    """Every row of ``docs`` as ``row`` with its ``perplexity`` per character (NULL without text) and its ``echoes``."""
     model = saved(model)
     parts = max(1, -(-model.count() // SHARD_ROWS))
-    scored = packed(docs).withColumn("score", F.lit(0.0))
+    scored = packed(docs).withColumn("score", F.lit(0.0)).withColumn("echoes", F.array().cast("array<long>"))
     for part in range(parts):
         mine = model.where(F.col("last").isNull() | (F.col("last") % parts == part))
         scored = (saved(scored) if part else scored).mapInArrow(
             _scorer(mine.select("level", "key", "value").toArrow(), part, parts), scored.schema)
     size = F.length("row.text")
-    return scored.select("row", F.when(size > 0, F.exp(-F.col("score") / size)).alias("perplexity"))
+    return scored.select("row", F.when(size > 0, F.exp(-F.col("score") / size)).alias("perplexity"), "echoes")
 
 
 def trusted_sample(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -181,27 +197,38 @@ def trusted_sample(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return rows.where(F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(1_000_000)) < part * 1_000_000)
 
 
+def _quantile(value: Column) -> Column:
+    """The ``QUANTILE`` of ``value`` to three decimals, so that equal values are counted together."""
+    return F.percentile(F.round(value, 3), F.lit(QUANTILE))
+
+
 def judged(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Every row of ``docs`` as ``row`` with ``perplexity``, its language's ``threshold`` and ``kept``.
 
     The model is fitted on half of the trusted sample, the thresholds on the
     other half: the ``QUANTILE`` of its perplexities by language, times
     ``MARGIN``. A language without trusted texts (or NULL) gets the threshold of
-    all. Short texts go only on ``EVIDENCE``. A row without text tells nothing of quality and goes; without any
+    all. Short texts go only on ``EVIDENCE``. Texts also go if they repeat words at
+    some distance more than that quantile of all trusted texts, by over ``ECHOES``
+    words. A row without text tells nothing of quality and goes; without any
     trusted text all rows with text stay.
     """
-    sample = saved(trusted_sample(docs, labels))
+    trusted = saved(trusted_sample(docs, labels))
     half = F.pmod(F.xxhash64("doc_id", F.lit("half")), F.lit(2)) == 0
-    model = saved(train(sample.where(half)))
-    held_out = saved(perplexities(sample.where(~half), model).select("row.lang", "perplexity"))
-    quantile = (F.percentile("perplexity", F.lit(QUANTILE)) * MARGIN).alias("threshold")
-    by_language = held_out.where("lang is not null").groupBy(F.col("lang").alias("of")).agg(quantile)
-    overall = held_out.agg(quantile).first()[0]
+    model = saved(train(trusted.where(half)))
+    held_out = saved(perplexities(trusted.where(~half), model).select("row.lang", "perplexity", "echoes"))
+    # Logarithms keep few distinct values, however many texts there are.
+    threshold = (F.exp(_quantile(F.log("perplexity"))) * MARGIN).alias("threshold")
+    by_language = held_out.where("lang is not null").groupBy(F.col("lang").alias("of")).agg(threshold)
+    shares = [_quantile(F.col("echoes")[d] / F.greatest(F.col("echoes")[0], F.lit(1))) for d in range(1, DISTANCES + 1)]
+    overall, *limits = held_out.agg(threshold, *shares).first()
     scored = perplexities(docs, model).join(lookup_side(by_language), F.col("row.lang") == F.col("of"), "left")
     threshold = F.coalesce("threshold", F.lit(overall).cast("double"))
     excess = F.length("row.text") * F.log(F.col("perplexity") / threshold)
-    return scored.select("row", "perplexity", threshold.alias("threshold"),
-                         (F.col("perplexity").isNotNull() & F.coalesce(excess <= EVIDENCE, F.lit(True))).alias("kept"))
+    echoes = F.greatest(*[F.col("echoes")[d] - F.lit(limit).cast("double") * F.col("echoes")[0]
+                          for d, limit in enumerate(limits, 1)])
+    fits = F.coalesce((excess <= EVIDENCE) & (echoes <= ECHOES), F.lit(True))
+    return scored.select("row", "perplexity", threshold.alias("threshold"), (F.col("perplexity").isNotNull() & fits).alias("kept"))
 
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:

@@ -125,6 +125,15 @@ def test_perplexity_tells_noise_from_trusted_text(spark, nothing):
     assert kept == {i for i, *_ in good}
 
 
+def test_texts_that_repeat_their_words_are_rejected(spark):
+    good = [(i, _prose(i, 80), "en") for i in range(200)]
+    # Made-up poor texts: one word, several words in turn, a phrase.
+    bad = [(1000, "river " * 60, "en"), (1001, "stone " * 20 + "light " * 20 + "paper. " * 20, "en"), (1002, "of the quiet garden " * 15, "en")]
+    table = spark.createDataFrame(good + bad, "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(100)], "doc_id long, quality long, toxic long")
+    assert {r.doc_id for r in perplexity.keep_good_documents(table, labels).collect()} == {i for i, *_ in good}
+
+
 def test_model_is_a_distribution(spark):
     model = perplexity.train(spark.createDataFrame([("abracadabra",), ("abacus",)], "text string")).toPandas()
     levels = {k: perplexity._Table(*(model[model.level == k][c].to_numpy() for c in ("key", "value"))) for k in (1, 2, 3, 12, 13)}
