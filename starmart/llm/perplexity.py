@@ -23,12 +23,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.overlap import word_hashes
-from starmart.llm.tables import lookup_side, packed, table
+from starmart.llm.tables import KeyFilter, lookup_side, packed, table
 from starmart.session import saved
 
-#: Trusted texts the model is fitted on: rows, and characters of all of them.
-SAMPLE_ROWS = 20_000
-SAMPLE_CHARS = 20_000_000
 #: Triples in one shard; 16 bytes each in a task.
 SHARD_ROWS = 2_000_000
 #: Share of trusted texts whose perplexity lies below the threshold, and the room left above it.
@@ -53,10 +50,20 @@ def _triples(text: str) -> np.ndarray:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def counted(parts: list[np.ndarray]) -> pa.RecordBatch:
+        keys, counts = np.unique(np.concatenate(parts), return_counts=True)
+        return pa.record_batch([pa.array(keys), pa.array(counts.astype(np.int64))], names=["triple", "n"])
+
+    parts, size = [], 0
     for batch in batches:
         for text in batch["text"]:
-            keys, counts = np.unique(_triples(text.as_py()), return_counts=True)
-            yield pa.record_batch([pa.array(keys), pa.array(counts.astype(np.int64))], names=["triple", "n"])
+            parts.append(_triples(text.as_py()))
+            size += len(parts[-1])
+            if size >= 1_000_000:
+                yield counted(parts)
+                parts, size = [], 0
+    if parts:
+        yield counted(parts)
 
 
 def _discounts(counts: DataFrame, column: str) -> list[float]:
@@ -182,19 +189,13 @@ def perplexities(docs: DataFrame, model: DataFrame) -> DataFrame:
     return scored.select("row", F.when(size > 0, F.exp(-F.col("score") / size)).alias("perplexity"), "echoes")
 
 
-def trusted_sample(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Texts labelled as good and not toxic, at most ``SAMPLE_ROWS`` and some ``SAMPLE_CHARS`` characters.
-
-    The rows are those with the smallest hash of their ``doc_id``.
-    """
-    good = labels.where("quality = 1 and coalesce(toxic, 0) = 0").select(F.col("doc_id").alias("good_id")).distinct()
+def trusted_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """All texts labelled as good and not toxic: ``doc_id, text, lang``."""
+    good = saved(labels.where("quality = 1 and coalesce(toxic, 0) = 0").select(F.col("doc_id").alias("good_id")).distinct())
     rows = packed(docs).select("row.doc_id", "row.text", F.col("row.lang").alias("lang")).where("length(text) > 0")
-    rows = rows.join(lookup_side(good.orderBy(F.xxhash64("good_id"), "good_id").limit(SAMPLE_ROWS)),
-                     F.col("doc_id") == F.col("good_id")).drop("good_id")
-    rows = saved(rows)
-    chars = rows.agg(F.sum(F.length("text"))).first()[0] or 0
-    part = min(1.0, SAMPLE_CHARS / max(1, chars))
-    return rows.where(F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(1_000_000)) < part * 1_000_000)
+    # Keeps most other texts out of the shuffle that a large table of labels needs.
+    rows = KeyFilter(good.select(F.xxhash64("good_id"))).mark(rows, F.xxhash64("doc_id"), "may").where("may").drop("may")
+    return rows.join(lookup_side(good), F.col("doc_id") == F.col("good_id")).drop("good_id")
 
 
 def _quantile(value: Column) -> Column:
@@ -205,7 +206,7 @@ def _quantile(value: Column) -> Column:
 def judged(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Every row of ``docs`` as ``row`` with ``perplexity``, its language's ``threshold`` and ``kept``.
 
-    The model is fitted on half of the trusted sample, the thresholds on the
+    The model is fitted on half of the trusted texts, the thresholds on the
     other half: the ``QUANTILE`` of its perplexities by language, times
     ``MARGIN``. A language without trusted texts (or NULL) gets the threshold of
     all. Short texts go only on ``EVIDENCE``. Texts also go if they repeat words at
@@ -213,7 +214,7 @@ def judged(docs: DataFrame, labels: DataFrame) -> DataFrame:
     words. A row without text tells nothing of quality and goes; without any
     trusted text all rows with text stay.
     """
-    trusted = saved(trusted_sample(docs, labels))
+    trusted = saved(trusted_texts(docs, labels))
     half = F.pmod(F.xxhash64("doc_id", F.lit("half")), F.lit(2)) == 0
     model = saved(train(trusted.where(half)))
     held_out = saved(perplexities(trusted.where(~half), model).select("row.lang", "perplexity", "echoes"))

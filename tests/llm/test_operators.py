@@ -134,6 +134,12 @@ def test_texts_that_repeat_their_words_are_rejected(spark):
     assert {r.doc_id for r in perplexity.keep_good_documents(table, labels).collect()} == {i for i, *_ in good}
 
 
+def test_all_trusted_texts_count(spark):
+    table = spark.range(25_000).selectExpr("id as doc_id", "repeat('some text ', 100) as text", "'en' as lang")
+    labels = spark.range(24_000).selectExpr("id as doc_id", "1 as quality", "if(id < 1000, 1, null) as toxic")
+    assert perplexity.trusted_texts(table, labels).count() == 23_000
+
+
 def test_model_is_a_distribution(spark):
     model = perplexity.train(spark.createDataFrame([("abracadabra",), ("abacus",)], "text string")).toPandas()
     levels = {k: perplexity._Table(*(model[model.level == k][c].to_numpy() for c in ("key", "value"))) for k in (1, 2, 3, 12, 13)}
