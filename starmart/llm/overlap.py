@@ -15,6 +15,7 @@ bounded number of its documents at a time, until what remains is connected.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -89,28 +90,36 @@ def shingles(text: str, words: int) -> np.ndarray:
     return np.unique(total)
 
 
-def _class_of(size: int, percent: int) -> list[tuple[int, int]]:
-    """Number and blocks of the size class of ``size``, and of the one below.
+def _class_of(size: int, percent: int) -> list[tuple[int, int, int]]:
+    """Number, largest difference and blocks of the size class of ``size``, and of the one below.
 
     Classes are so wide that similar sets lie in the same or in neighbouring
     ones. The smaller set of a pair has fewer than ``upper`` n-grams, which bounds
-    how many the two can differ in.
+    how many the two can differ in. There are spare blocks for those that will be empty.
     """
     number, lower, found = 0, 1, []
     while lower <= size:
         upper = lower * 100 // percent + 1
-        found.append((number, (upper - 1) * (100 - percent) // percent + 1))
+        differ = (upper - 1) * (100 - percent) // percent
+        empty = (differ + 1) * math.exp(-lower / (differ + 1))
+        found.append((number, differ, differ + 1 + int(empty + 3 * math.sqrt(empty))))
         number, lower = number + 1, upper
     return found[-2:]
 
 
-def _block_keys(own: np.ndarray, classes: list[tuple[int, int]]) -> np.ndarray:
-    """A key for each block of groups, from the counts in it: equal keys mean equal blocks."""
+def _block_keys(own: np.ndarray, classes: list[tuple[int, int, int]]) -> np.ndarray:
+    """A key for each block of groups, from the counts in it: equal keys mean equal blocks.
+
+    Empty blocks would connect unrelated documents. If more blocks are filled than
+    a similar set can differ in, a filled one is equal in both, and empty ones get no key.
+    """
     keys = []
-    for number, blocks in classes:
+    for number, differ, blocks in classes:
         counts = np.zeros(blocks, np.uint64)
         np.add.at(counts, (own >> np.uint64(32)) % np.uint64(blocks), _mixed(own))
-        keys.append(_mixed(counts + np.arange(blocks, dtype=np.uint64) * np.uint64(_BASE) + np.uint64(number + 1)))
+        own_keys = _mixed(counts + np.arange(blocks, dtype=np.uint64) * np.uint64(_BASE) + np.uint64(number + 1))
+        filled = counts != 0
+        keys.append(own_keys[filled] if filled.sum() > differ else own_keys)
     return np.concatenate(keys).view(np.int64)
 
 

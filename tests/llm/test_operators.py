@@ -7,6 +7,7 @@ import re
 
 import pytest
 
+import corpus_pipeline
 from starmart.llm import (archives, contamination, exact, licences, lines, mixing, overlap, perplexity, pseudonyms,
                           secrets)
 
@@ -115,6 +116,13 @@ def test_near_duplicates(docs, texts, nothing, monkeypatch):
     assert overlap.near_duplicates(nothing).count() == 0
 
 
+def test_corpus_drops_copies_with_a_header(spark):
+    words = [f"w{i}" for i in range(300)]
+    texts = [" ".join(words), " ".join([f"h{i}" for i in range(45)] + words), " ".join(f"v{i}" for i in range(300))]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.drop_near_copies(spark, table, "").collect()} == {0, 2}
+
+
 def test_perplexity_tells_noise_from_trusted_text(spark, nothing):
     good = [(i, _prose(i, 80), "en", "a") for i in range(200)]
     bad = [(1000 + i, "".join(random.Random(i).choice("#%&QZX0193|") for _ in range(300)), "en", "a") for i in range(20)]
