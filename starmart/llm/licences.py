@@ -10,6 +10,8 @@ row, so nothing is shuffled.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from starmart.llm.tables import packed, table, text_of
 #: Identifier and sentence, as licence texts and notices have it.
 SENTENCES = (
     ("mit-name", "The MIT License"),
+    ("mit-name", "MIT License"),
     ("mit-notice", "Released under the MIT License"),
     ("mit-notice", "Licensed under the MIT License"),
     ("mit-notice", "This project is licensed under the MIT License"),
@@ -47,17 +50,9 @@ SENTENCES = (
     ("apache-notice", "Licensed under the Apache License, Version 2.0 (the \"License\")"),
     ("apache-use", "you may not use this file except in compliance with the License"),
     ("apache-copy", "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
+    ("apache-copy", "You may obtain a copy of the License at\n\nhttp://www.apache.org/licenses/LICENSE-2.0"),
     ("gpl3-notice", "This work is licensed under the GNU General Public License, version 3"),
     ("gpl3-notice", "Licensed under the GNU General Public License, version 3"),
-    ("gpl-free", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-                 "General Public License as published by the Free Software Foundation, either version 3 of the "
-                 "License, or (at your option) any later version"),
-    ("gpl2-free", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU "
-                  "General Public License as published by the Free Software Foundation; either version 2 of the "
-                  "License, or (at your option) any later version"),
-    ("lgpl-free", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU "
-                  "Lesser General Public License as published by the Free Software Foundation; either version 2.1 of "
-                  "the License, or (at your option) any later version"),
     ("gpl-hope", "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY"),
     ("mpl2-notice", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
     ("cc-by4-notice", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
@@ -65,6 +60,20 @@ SENTENCES = (
     ("unlicense", "This is free and unencumbered software released into the public domain"),
 )
 
+#: Notices of the GNU licences: identifier, licence, its name and version.
+GNU = (
+    ("gpl-free", "GPL-3.0-or-later", "General Public License", "3"),
+    ("gpl2-free", "GPL-2.0-or-later", "General Public License", "2"),
+    ("lgpl-free", "LGPL-2.1-or-later", "Lesser General Public License", "2.1"),
+    ("lgpl3-free", "LGPL-3.0-or-later", "Lesser General Public License", "3"),
+    ("agpl-free", "AGPL-3.0-or-later", "Affero General Public License", "3"),
+)
+GNU_SENTENCES = tuple(
+    (name, f"This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU {title} as "
+           f"published by the Free Software Foundation{stop} either version {version} of the License, or (at your option) any "
+           "later version")
+    for name, _, title, version in GNU for work in ("program", "library") for stop in ",;")
+
 #: Licence and its identifiers in order; "?" marks those that can be missing. Earlier rules go first.
 RULES = (
     ("BSD-3-Clause", "bsd-grant bsd-source bsd-binary bsd-names"),
@@ -74,9 +83,7 @@ RULES = (
     ("MIT", "mit-name"),
     ("ISC", "isc-grant as-is?"),
     ("Apache-2.0", "apache-notice apache-use? apache-copy?"),
-    ("GPL-3.0-or-later", "gpl-free gpl-hope?"),
-    ("GPL-2.0-or-later", "gpl2-free gpl-hope?"),
-    ("LGPL-2.1-or-later", "lgpl-free gpl-hope?"),
+    *((licence, f"{name} gpl-hope?") for name, licence, *_ in GNU),
     ("GPL-3.0-only", "gpl3-notice"),
     ("MPL-2.0", "mpl2-notice"),
     ("CC-BY-SA-4.0", "cc-by-sa4-notice"),
@@ -85,12 +92,14 @@ RULES = (
     ("BSD-style", "bsd-notice"),
 )
 
-
-def _known_sentence(sentence: Column) -> Column:
-    """The identifier of a normalised sentence, or ``-``."""
-    known = F.create_map(*[F.lit(part) for text, name in {_plain(text): name for name, text in SENTENCES}.items()
-                           for part in (text, name)])
-    return F.coalesce(F.try_element_at(known, sentence), F.lit("-"))
+#: Every known sentence holds one of these words, so texts without them need no closer look.
+HINTS = r"(?i)licen[cs]e|permission|copyright|redistribution|warranty|unencumbered|covered"
+#: Where sentences end: at a stop, colon or semicolon before white space, and at lines without a letter or digit.
+END = r"(?<=[.!?:;])\s+|\n[^A-Za-z0-9\n]*\n"
+#: A line that names the holder of the rights; it often has no stop.
+HOLDER = r"(?im)^([^a-z0-9\n]*(?:copyright|\(c\)|©)[ \t]+(?:\(c\)|©|[0-9]{4})[^\n]*)$"
+#: What is passed over: nothing, the number of a list item.
+SKIPPED = r"^([0-9]{1,2}( [0-9]{1,2})*|[a-z])?$"
 
 
 def _plain(sentence: str) -> str:
@@ -98,6 +107,27 @@ def _plain(sentence: str) -> str:
     return " ".join("".join(c if c.isascii() and c.isalnum() else " " for c in sentence.lower()).split())
 
 
+def _known() -> tuple[dict[str, str], dict[str, str]]:
+    """Identifiers of normalised pieces of the sentences, and sequences of them that make up a sentence."""
+    cut = [(name, [_plain(piece) for piece in re.split(END, text)])
+           for name, text in SENTENCES + GNU_SENTENCES]
+    pieces = {parts[0]: name for name, parts in cut if len(parts) == 1}
+    sequences = {}
+    for name, parts in cut:
+        if len(parts) > 1:
+            sequences[" ".join(pieces.setdefault(part, f"~{len(pieces)}") for part in parts)] = name
+    return pieces, sequences
+
+
+PIECES, SEQUENCES = _known()
+
+
+def _known_sentence(sentence: Column) -> Column:
+    """The identifier of a normalised sentence or piece of one, ``-`` if unknown, or nothing if it is passed over."""
+    known = F.create_map(*[F.lit(part) for item in PIECES.items() for part in item])
+    return F.coalesce(F.try_element_at(known, sentence), F.when(sentence.rlike(SKIPPED), ""), F.lit("-"))
+
+
 def normalised(sentence: Column) -> Column:
     """ASCII letters and digits in lower case between single spaces."""
     return F.trim(F.regexp_replace(F.lower(sentence), "[^a-z0-9]+", " "))
@@ -106,11 +136,11 @@ def normalised(sentence: Column) -> Column:
 def identifiers(text: Column) -> Column:
     """Identifiers of the sentences of ``text`` in order, ``-`` for each run of others, all between spaces.
 
-    Sentences end at a stop, colon or semicolon before white space. A sentence
+    Known sentences are cut at the same places (``END``) and put together again. A sentence
     can span lines, as notices in source code do; where one doesn't turn out to
     be known as a whole, its lines are looked up one by one.
     """
-    sentences = F.split(text, r"(?<=[.!?:;])\s+")
+    sentences = F.split(F.regexp_replace(text, HOLDER, "\n$1\n\n"), END)
 
     def known(sentence: Column) -> Column:
         whole = _known_sentence(normalised(sentence))
@@ -118,7 +148,10 @@ def identifiers(text: Column) -> Column:
         return F.when((whole == "-") & sentence.contains("\n"), lines).otherwise(whole)
 
     found = F.concat(F.lit(" "), F.array_join(F.transform(sentences, known), " "), F.lit(" "))
-    return F.regexp_replace(found, "(?: -)+(?= )", " -")
+    found = F.regexp_replace(found, " +", " ")
+    for sequence, name in sorted(SEQUENCES.items(), key=lambda item: -len(item[0].split())):
+        found = F.replace(found, F.lit(f" {sequence} "), F.lit(f" {name} "))
+    return F.regexp_replace(found, "(?: (?:-|~[0-9]+))+(?= )", " -")
 
 
 def find_licences(docs: DataFrame) -> DataFrame:
@@ -128,20 +161,29 @@ def find_licences(docs: DataFrame) -> DataFrame:
     ``unclaimed`` are known sentences that fit no rule. Rows with NULL or empty
     text hold none; repeated rows are answered each.
     """
-    rows = packed(docs).withColumn("sentences", identifiers(text_of("row.text"))).where(F.col("sentences").rlike("[a-z]"))
-    rows = rows.withColumn("left", F.col("sentences")).withColumn("licences", F.array().cast("array<string>"))
+    rows = packed(docs).where(F.col("row.text").rlike(HINTS))
+    rows = rows.withColumn("sentences", identifiers(text_of("row.text"))).where(F.col("sentences").rlike("[a-z]"))
+    rows = rows.withColumn("left", F.col("sentences")).withColumn("found", F.array().cast("array<string>"))
+    alone = {rule: licence for licence, rule in RULES if " " not in rule}
     for licence, rule in RULES:
+        if rule in alone:
+            continue
         # The space after an identifier is the one before the next.
         pattern = "".join(f"(?: {part[:-1]}(?= ))?" if part.endswith("?") else f" {part}(?= )" for part in rule.split())
-        rows = rows.withColumn("licences", F.when(F.col("left").rlike(pattern), F.array_append("licences", F.lit(licence)))
-                               .otherwise(F.col("licences")))
+        rows = rows.withColumn("found", F.when(F.col("left").rlike(pattern), F.array_append("found", F.lit(licence)))
+                               .otherwise(F.col("found")))
         rows = rows.withColumn("left", F.regexp_replace("left", pattern, " -"))
 
     def names(column: str) -> Column:
         return F.filter(F.split(F.trim(F.col(column)), " +"), lambda part: part != "-")
 
-    return rows.select("row", names("sentences").alias("sentences"), F.array_distinct("licences").alias("licences"),
-                       names("left").alias("unclaimed"))
+    # Rules of one sentence claim what the others left.
+    by_name = F.create_map(*[F.lit(part) for item in alone.items() for part in item])
+    rows = rows.select("row", names("sentences").alias("sentences"), "found", names("left").alias("left"))
+    found = F.concat("found", F.transform("left", lambda name: F.try_element_at(by_name, name)))
+    order = F.array(*[F.lit(licence) for licence in dict.fromkeys(licence for licence, _ in RULES)])
+    return rows.select("row", "sentences", F.array_intersect(order, found).alias("licences"),
+                       F.filter("left", lambda name: F.try_element_at(by_name, name).isNull()).alias("unclaimed"))
 
 
 def document_licences(spark: SparkSession, source_dir: str) -> DataFrame:

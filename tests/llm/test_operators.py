@@ -208,9 +208,38 @@ def test_licences(spark, nothing):
         spark.createDataFrame(rows, "doc_id long, text string")).select("row.doc_id", "licences", "unclaimed").collect()}
     assert got[1] == (["MIT"], []) and got[4] == (["MIT"], []) and got[6] == ([], ["mit-keep"])
     assert set(got) == {1, 3, 4, 6}
+    assert got[3] == (["BSD-2-Clause"], [])
     assert licences.find_licences(nothing).count() == 0
 
 
+def test_known_sentences_hold_a_hint():
+    assert all(re.search(licences.HINTS, text) for name, text in licences.SENTENCES + licences.GNU_SENTENCES)
+
+
+def test_licences_of_standard_texts(spark):
+    # Made-up holders of rights.
+    part = dict(licences.SENTENCES)
+    bsd = f"Copyright 2020 Some Body\n{part['bsd-grant']}:\n\n%s{part['bsd-source']}.\n%s{part['bsd-binary']}.\n%s"
+    names = part["bsd-names"]
+    gnu = ("/* This {0} is free software{1} you can redistribute it and/or modify\n * it under the terms of the GNU {2} as published by\n"
+           " * the Free Software Foundation{3} either version {4} of the License, or\n * (at your option) any later version.\n *\n"
+           f" * {part['gpl-hope']}; without even")
+    texts = {
+        "MIT": "MIT License\n\nCopyright (c) 2020 Some Body\n" + part["mit-grant"].replace(", ", ",\n") + f":\n\n{part['mit-keep']}.\n\n{part['as-is']}.",
+        "BSD-2-Clause": bsd % ("1. ", "2. ", ""), "BSD-3-Clause": bsd % ("* ", "* ", f"* {names}."),
+        "GPL-3.0-or-later": gnu.format("program", ":", "General Public License", ",", "3"),
+        "GPL-2.0-or-later": gnu.format("program", ";", "General Public License", ";", "2"),
+        "LGPL-2.1-or-later": gnu.format("library", ";", "Lesser General Public License", ";", "2.1"),
+        "MPL-2.0": "// This Source Code Form is subject to the terms of the Mozilla Public\n// License, v. 2.0. If a copy",
+        "Apache-2.0": 'Licensed under the Apache License, Version 2.0 (the "License");\nyou may not use this file except in compliance '
+                      "with the License.\nYou may obtain a copy of the License at\n\n    http://www.apache.org/licenses/LICENSE-2.0\n\nUnless",
+        "CC-BY-SA-4.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+    }
+    table = spark.createDataFrame(list(texts.items()), "doc_id string, text string")
+    got = {r.doc_id: (r.licences, r.unclaimed) for r in licences.find_licences(table).select("row.doc_id", "licences", "unclaimed").collect()}
+    assert got == {name: ([name], []) for name in texts}
+
+
 def test_repeated_lines(spark, nothing):
     rows = [(1, "one two three four five six\nshort\n\nshort"), (2, "one two three FOUR five six\nother"),
             (3, "one two three four five six seven\none two  three four five six"), (4, None), (5, "shirt\n")]
