@@ -55,11 +55,26 @@ SENTENCES = (
     ("gpl3-notice", "Licensed under the GNU General Public License, version 3"),
     ("gpl-hope", "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY"),
     ("mpl2-notice", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
-    ("cc-by4-notice", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
-    ("cc-by-sa4-notice", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
     ("unlicense", "This is free and unencumbered software released into the public domain"),
 )
 
+#: Sentences of full licence texts: their titles and openings.
+FULL_TEXTS = (
+    ("apache-title", "Apache License Version 2.0, January 2004"),
+    ("apache-title", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/"),
+    ("gpl3-title", "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    ("gpl3-opening", "The GNU General Public License is a free, copyleft license for software and other kinds of works"),
+    ("gpl2-title", "GNU GENERAL PUBLIC LICENSE Version 2, June 1991"),
+    ("gpl2-opening", "The licenses for most software are designed to take away your freedom to share and change it"),
+    ("lgpl2-title", "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999"),
+    ("lgpl3-title", "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    ("agpl3-title", "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007"),
+    ("mpl2-title", "Mozilla Public License Version 2.0"),
+    ("mpl2-opening", "means each individual or legal entity that creates, contributes to the creation of, or owns Covered Software"),
+    ("mpl2-opening", "\"Contributor\" means each individual or legal entity that creates, contributes to the creation of, or "
+                     "owns Covered Software"),
+)
+
 #: Notices of the GNU licences: identifier, licence, its name and version.
 GNU = (
     ("gpl-free", "GPL-3.0-or-later", "General Public License", "3"),
@@ -74,6 +89,19 @@ GNU_SENTENCES = tuple(
            "later version")
     for name, _, title, version in GNU for work in ("program", "library") for stop in ",;")
 
+#: Creative Commons licences: the short name and the long one.
+COMMONS = {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial",
+    "BY-ND": "Attribution-NoDerivatives", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+COMMONS_SENTENCES = tuple(
+    (f"cc-{short.lower()}{version[0]}-notice", f"{start}{form}")
+    for short, long in COMMONS.items() for version, area in (("4.0", "International"), ("3.0", "Unported"))
+    for start in ("Licensed under ", "This work is licensed under ")
+    for form in (f"CC {short} {version}", f"a Creative Commons {long} {version} {area} License",
+                 f"the Creative Commons {long} {version} {area} License"))
+
 #: Licence and its identifiers in order; "?" marks those that can be missing. Earlier rules go first.
 RULES = (
     ("BSD-3-Clause", "bsd-grant bsd-source bsd-binary bsd-names"),
@@ -86,10 +114,15 @@ RULES = (
     *((licence, f"{name} gpl-hope?") for name, licence, *_ in GNU),
     ("GPL-3.0-only", "gpl3-notice"),
     ("MPL-2.0", "mpl2-notice"),
-    ("CC-BY-SA-4.0", "cc-by-sa4-notice"),
-    ("CC-BY-4.0", "cc-by4-notice"),
+    *((f"CC-{short}-{version}.0", f"cc-{short.lower()}{version}-notice") for short in COMMONS for version in "43"),
     ("Unlicense", "unlicense"),
     ("BSD-style", "bsd-notice"),
+    ("Apache-2.0", "apache-title"),
+    *((licence, f"{name}-{part}") for licence, name in (("GPL-3.0", "gpl3"), ("GPL-2.0", "gpl2"), ("MPL-2.0", "mpl2"))
+      for part in ("title", "opening")),
+    ("LGPL-2.1", "lgpl2-title"),
+    ("LGPL-3.0", "lgpl3-title"),
+    ("AGPL-3.0", "agpl3-title"),
 )
 
 #: Every known sentence holds one of these words, so texts without them need no closer look.
@@ -98,8 +131,11 @@ HINTS = r"(?i)licen[cs]e|permission|copyright|redistribution|warranty|unencumber
 END = r"(?<=[.!?:;])\s+|\n[^A-Za-z0-9\n]*\n"
 #: A line that names the holder of the rights; it often has no stop.
 HOLDER = r"(?im)^([^a-z0-9\n]*(?:copyright|\(c\)|©)[ \t]+(?:\(c\)|©|[0-9]{4})[^\n]*)$"
-#: What is passed over: nothing, the number of a list item.
-SKIPPED = r"^([0-9]{1,2}( [0-9]{1,2})*|[a-z])?$"
+#: The BSD clause on names, for any holder; a stop in the holder's name cuts it in two.
+NAMES = (r"^(neither the names? of .*)?nor the names of .*contributors may be used to endorse or promote products derived from "
+         r"this software without specific prior written permission$")
+#: What is passed over: nothing, the number of a list item, the start of a cut clause on names.
+SKIPPED = r"^([0-9]{1,2}( [0-9]{1,2})*|[a-z]|neither the names? of .*)?$"
 
 
 def _plain(sentence: str) -> str:
@@ -110,7 +146,7 @@ def _plain(sentence: str) -> str:
 def _known() -> tuple[dict[str, str], dict[str, str]]:
     """Identifiers of normalised pieces of the sentences, and sequences of them that make up a sentence."""
     cut = [(name, [_plain(piece) for piece in re.split(END, text)])
-           for name, text in SENTENCES + GNU_SENTENCES]
+           for name, text in SENTENCES + FULL_TEXTS + GNU_SENTENCES + COMMONS_SENTENCES]
     pieces = {parts[0]: name for name, parts in cut if len(parts) == 1}
     sequences = {}
     for name, parts in cut:
@@ -125,7 +161,8 @@ PIECES, SEQUENCES = _known()
 def _known_sentence(sentence: Column) -> Column:
     """The identifier of a normalised sentence or piece of one, ``-`` if unknown, or nothing if it is passed over."""
     known = F.create_map(*[F.lit(part) for item in PIECES.items() for part in item])
-    return F.coalesce(F.try_element_at(known, sentence), F.when(sentence.rlike(SKIPPED), ""), F.lit("-"))
+    return F.coalesce(F.try_element_at(known, sentence), F.when(sentence.rlike(NAMES), "bsd-names"),
+                      F.when(sentence.rlike(SKIPPED), ""), F.lit("-"))
 
 
 def normalised(sentence: Column) -> Column:

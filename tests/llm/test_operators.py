@@ -213,14 +213,14 @@ def test_licences(spark, nothing):
 
 
 def test_known_sentences_hold_a_hint():
-    assert all(re.search(licences.HINTS, text) for name, text in licences.SENTENCES + licences.GNU_SENTENCES)
+    assert all(re.search(licences.HINTS, text) for name, text in licences.SENTENCES + licences.FULL_TEXTS + licences.GNU_SENTENCES + licences.COMMONS_SENTENCES)
 
 
 def test_licences_of_standard_texts(spark):
     # Made-up holders of rights.
     part = dict(licences.SENTENCES)
     bsd = f"Copyright 2020 Some Body\n{part['bsd-grant']}:\n\n%s{part['bsd-source']}.\n%s{part['bsd-binary']}.\n%s"
-    names = part["bsd-names"]
+    names = part["bsd-names"].replace("the copyright holder", "Some Firm Inc.")
     gnu = ("/* This {0} is free software{1} you can redistribute it and/or modify\n * it under the terms of the GNU {2} as published by\n"
            " * the Free Software Foundation{3} either version {4} of the License, or\n * (at your option) any later version.\n *\n"
            f" * {part['gpl-hope']}; without even")
@@ -233,7 +233,9 @@ def test_licences_of_standard_texts(spark):
         "MPL-2.0": "// This Source Code Form is subject to the terms of the Mozilla Public\n// License, v. 2.0. If a copy",
         "Apache-2.0": 'Licensed under the Apache License, Version 2.0 (the "License");\nyou may not use this file except in compliance '
                       "with the License.\nYou may obtain a copy of the License at\n\n    http://www.apache.org/licenses/LICENSE-2.0\n\nUnless",
+        "CC-BY-NC-4.0": "Some text.\nLicensed under CC BY-NC 4.0.\nMore",
         "CC-BY-SA-4.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+        "GPL-3.0": "   GNU GENERAL PUBLIC LICENSE\n      Version 3, 29 June 2007\n\n Copyright (C) 2007 Free Software Foundation, Inc.",
     }
     table = spark.createDataFrame(list(texts.items()), "doc_id string, text string")
     got = {r.doc_id: (r.licences, r.unclaimed) for r in licences.find_licences(table).select("row.doc_id", "licences", "unclaimed").collect()}
