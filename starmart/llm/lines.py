@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from starmart.llm.tables import KeyFilter, lookup_side, packed, table, text_of
 from starmart.session import saved
 
-#: Shorter lines must be equal: one word of few is too much of a change.
+#: Shorter lines go only if equal: one word of few is too much of a change. Those one word shorter can still be the earlier line.
 NEAR_WORDS = 5
 WHOLE = -1
 
@@ -54,7 +54,7 @@ def _variants(lines: DataFrame) -> DataFrame:
     text, size, at = F.col("text"), F.col("size"), F.col("at")
     rest = F.when(at == WHOLE, text).otherwise(F.trim(F.concat(_words(text, at), F.lit(" "), _words(text, at + 1 - size))))
     return lines.select("line", "place", "text", "size", F.explode(F.sequence(F.lit(WHOLE), size - 1)).alias("at")).select(
-        "line", "place", "at", F.xxhash64(rest).alias("rest"))
+        "line", "place", "size", "at", F.xxhash64(rest).alias("rest"))
 
 
 def _one_edit_apart(a: Column, b: Column) -> Column:
@@ -71,14 +71,14 @@ def _near(lines: DataFrame, halves: DataFrame) -> DataFrame:
     half = halves.select("line", F.explode("halves").alias("half"))
     common = half.groupBy("half").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("half")
     some = KeyFilter(common).mark(half, F.col("half"), "common").where("common").select("line").distinct()
-    marked = KeyFilter(some.select(F.xxhash64("line"))).mark(lines.where(F.col("size") >= NEAR_WORDS), F.xxhash64("line"), "wanted").where("wanted")
+    marked = KeyFilter(some.select(F.xxhash64("line"))).mark(lines.where(F.col("size") >= NEAR_WORDS - 1), F.xxhash64("line"), "wanted").where("wanted")
     texts = saved(marked.groupBy("line").agg(F.min("place").alias("place"), F.first("text").alias("text"),
                                                F.first("size").alias("size")))
     variants = _variants(texts)
     first = (variants.groupBy("rest", "at").agg(F.min(F.struct("place", "line")).alias("first"), F.count(F.lit(1)).alias("n"))
              .groupBy("rest").agg(F.collect_list(F.struct("at", "first")).alias("firsts"), F.sum("n").alias("n")).where("n > 1"))
     first = saved(first.select("rest", "firsts"))
-    met = KeyFilter(first.select("rest")).mark(variants, F.col("rest"), "met").where("met").join(first, "rest")
+    met = KeyFilter(first.select("rest")).mark(variants.where(F.col("size") >= NEAR_WORDS), F.col("rest"), "met").where("met").join(first, "rest")
     own = F.col("at")
     fits = F.filter("firsts", lambda f: F.when(own == WHOLE, f["at"] != WHOLE).otherwise((f["at"] == own) | (f["at"] == WHOLE)))
     best = F.array_min(F.transform(fits, lambda f: f["first"]))
@@ -100,7 +100,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     that is kept stays in all of them.
     """
     lines = _lines(docs)
-    halves = F.when(F.col("size") >= NEAR_WORDS, _halves(F.col("text"), F.col("size")))
+    halves = F.when(F.col("size") >= NEAR_WORDS - 1, _halves(F.col("text"), F.col("size")))
     outlines = saved(lines.select("place", "line", halves.alias("halves")))
     distinct = saved(outlines.groupBy("line").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n"),
                                                   F.first("halves").alias("halves")))

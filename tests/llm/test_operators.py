@@ -251,3 +251,10 @@ def test_repeated_lines(spark, nothing):
     left = {r.doc_id: r.text for r in lines.without_repeated_lines(table).collect()}
     assert left == {1: "one two three four five six\nshort\n", 2: "other", 3: "", 4: None, 5: "shirt\n"}
     assert lines.repeated_lines(nothing).count() == 0
+
+
+def test_line_that_adds_a_word_to_four_goes(spark):
+    rows = [(1, "one two three four"), (2, "one two new three four"), (3, "one two three five"), (4, "six seven eight nine ten"),
+            (5, "six seven eight nine")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    assert [(r.doc_id, r.kept_doc_id, r.equal) for r in lines.repeated_lines(table).collect()] == [(2, 1, False)]
