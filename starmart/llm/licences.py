@@ -135,7 +135,7 @@ HOLDER = r"(?im)^([^a-z0-9\n]*(?:copyright|\(c\)|©)[ \t]+(?:\(c\)|©|[0-9]{4})[
 NAMES = (r"^(neither the names? of .*)?nor the names of .*contributors may be used to endorse or promote products derived from "
          r"this software without specific prior written permission$")
 #: What is passed over: nothing, the number of a list item, the start of a cut clause on names.
-SKIPPED = r"^([0-9]{1,2}( [0-9]{1,2})*|[a-z]|neither the names? of .*)?$"
+SKIPPED = r"^([0-9]{1,2}( [0-9]{1,2}){0,3}|[a-z]|neither the names? of .*)?$"
 
 
 def _plain(sentence: str) -> str:
@@ -188,7 +188,8 @@ def identifiers(text: Column) -> Column:
     found = F.regexp_replace(found, " +", " ")
     for sequence, name in sorted(SEQUENCES.items(), key=lambda item: -len(item[0].split())):
         found = F.replace(found, F.lit(f" {sequence} "), F.lit(f" {name} "))
-    return F.regexp_replace(found, "(?: (?:-|~[0-9]+))+(?= )", " -")
+    # In two steps: a repeated choice would fill the stack on a long text.
+    return F.regexp_replace(F.regexp_replace(found, "~[0-9]+", "-"), "(?: -)+(?= )", " -")
 
 
 def find_licences(docs: DataFrame) -> DataFrame:

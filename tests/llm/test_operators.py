@@ -237,6 +237,7 @@ def test_licences_of_standard_texts(spark):
         "CC-BY-SA-4.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
         "GPL-3.0": "   GNU GENERAL PUBLIC LICENSE\n      Version 3, 29 June 2007\n\n Copyright (C) 2007 Free Software Foundation, Inc.",
     }
+    texts["Unlicense"] = "Word. " * 100_000 + "1 " * 100_000 + "\n\n" + part["unlicense"] + "."
     table = spark.createDataFrame(list(texts.items()), "doc_id string, text string")
     got = {r.doc_id: (r.licences, r.unclaimed) for r in licences.find_licences(table).select("row.doc_id", "licences", "unclaimed").collect()}
     assert got == {name: ([name], []) for name in texts}
