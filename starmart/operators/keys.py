@@ -58,8 +58,3 @@ def max_key(dim: DataFrame, key: str) -> int:
     """Highest key in use, 0 for an empty table (one number to the driver)."""
     value = dim.agg(F.max(key)).first()[0]
     return int(value) if value is not None else 0
-
-
-def continue_keys(new_rows: DataFrame, start_after: int, order_by: list[Column | str], key: str) -> DataFrame:
-    """Number new dimension members after the current maximum key."""
-    return number_bounded(new_rows, order_by, key, offset=start_after)

@@ -19,13 +19,3 @@ def checked_broadcast(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     """
     rows = dim.count()
     return F.broadcast(dim) if rows <= max_rows else dim
-
-
-def lookup_key(facts: DataFrame, dim: DataFrame, fact_col: str, dim_col: str, key: str,
-               max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Left join adding ``key`` from ``dim`` where ``facts[fact_col] = dim[dim_col]``.
-
-    NULL never matches, so unmatched rows keep a NULL key.
-    """
-    small = checked_broadcast(dim.select(F.col(dim_col).alias(fact_col), key), max_rows)
-    return facts.join(small, fact_col, "left")

@@ -20,11 +20,6 @@ def reconcile_counts(source: DataFrame, target: DataFrame) -> DataFrame:
     ).withColumn("difference", F.col("source_rows") - F.col("target_rows"))
 
 
-def split_rejects(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """(accepted, rejected): rows whose lookup ``key`` is set, and the rest."""
-    return df.where(F.col(key).isNotNull()), df.where(F.col(key).isNull())
-
-
 def count_by_label(df: DataFrame, label: Column, labels: list[str], label_name: str,
                    count_name: str = "rows") -> DataFrame:
     """Rows per label with every label present (0 when absent), one row each."""

@@ -74,7 +74,7 @@ def load_new_reviews(spark: SparkSession, sources: Sources, target: str) -> int:
     fresh = saved(reviews.join(stored, [reviews[c].eqNullSafe(stored[c]) for c in REVIEW_KEY_COLUMNS], "left_anti"))
     added = fresh.count()
     # Days of reviews without a user belong to the date dimension, too.
-    DateDimensionLoader(spark, target).append(review_days(sources.review))
+    DateDimensionLoader(spark, target).append(review_days(sources))
     if added:
         append_table(fresh, target, LOADED_REVIEWS)
     return added

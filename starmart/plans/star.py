@@ -64,8 +64,9 @@ def tip_days(tip: DataFrame) -> DataFrame:
     return tip.select(tip_day(F.col("date")).alias("day"))
 
 
-def review_days(review: DataFrame) -> DataFrame:
-    return review.select(calendar_day(F.col("date")).alias("day"))
+def review_days(sources: Sources) -> DataFrame:
+    dated = sources.review if sources.review_dates is None else sources.review_dates
+    return dated.select(calendar_day(F.col("date")).alias("day"))
 
 
 def distinct_days(days: DataFrame) -> DataFrame:
@@ -111,7 +112,7 @@ class StarSchema:
         tagged = (distinct_days(signup_days(s.reviewer).unionByName(checkin_days(s.checkin)))
                   .withColumn("batch", F.lit(SEED))
                   .unionByName(distinct_days(tip_days(s.tip)).withColumn("batch", F.lit(TIPS)))
-                  .unionByName(distinct_days(review_days(s.review)).withColumn("batch", F.lit(REVIEWS))))
+                  .unionByName(distinct_days(review_days(s)).withColumn("batch", F.lit(REVIEWS))))
         first = tagged.groupBy("day").agg(F.min("batch").alias("batch"))
         keyed = number_bounded(first, [F.col("batch"), F.col("day")], "time_id")
         checkpoint_root(self.spark)
@@ -126,9 +127,6 @@ class StarSchema:
     def dim_date(self) -> DataFrame:
         return day_parts(self.day_keys)
 
-    def dim_date_through(self, batch: int) -> DataFrame:
-        return day_parts(self.day_keys.where(F.col("batch") <= batch))
-
     # ----------------------------------------------------------- business
     @property
     def dim_business(self) -> DataFrame:

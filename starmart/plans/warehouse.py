@@ -8,6 +8,9 @@ views, what each job returns; the tests compare the jobs with them.
 
 from __future__ import annotations
 
+import uuid
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -30,7 +33,8 @@ from starmart.plans.star import (
     tip_days,
 )
 from starmart.session import checkpoint_root, saved, stable_name, work_path
-from starmart.sources import Sources, export_csv, load_sources, overwrite_table
+from starmart.sources import FolderTarget, Sources, export_csv, load_sources, overwrite_table
+from starmart.sources.readers import NO_NULL_TOKEN
 from starmart.sources.sinks import JdbcTarget, append_table, read_warehouse_table
 
 # ----------------------------------------------------------------------------
@@ -271,7 +275,7 @@ def load_date_dimension(spark: SparkSession, sources: Sources, target: str | Jdb
     if through >= TIPS:
         audit.append(("tips", *loader.append(tip_days(sources.tip))))
     if through >= REVIEWS:
-        audit.append(("reviews", *loader.append(review_days(sources.review))))
+        audit.append(("reviews", *loader.append(review_days(sources))))
     return audit
 
 
@@ -287,9 +291,26 @@ def stored_star(spark: SparkSession, sources: Sources, target: str | JdbcTarget)
 REPORTS = ["report_date_load", "report_user_reconciliation", "report_review_loss"]
 
 
-def run_full_refresh(spark: SparkSession, sources: Sources, target: str, export_dir: str | None = None,
-                     csv_single_file: bool = False) -> dict:
-    """Full refresh of the warehouse in ``target`` (a Parquet folder).
+def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], target: JdbcTarget | FolderTarget) -> None:
+    """Replace the tables that readers of ``target`` see by ``tables``, all at once.
+
+    Everything is loaded beside the old tables first. A load that fails, or after
+    which the target holds another number of rows than were computed, changes nothing
+    for readers.
+    """
+    for name, computed in tables.items():
+        rows, loaded = computed.count(), target.stage(computed, name).count()
+        if loaded != rows:
+            raise RuntimeError(f"{name}: {rows} rows were computed but {loaded} loaded; the old tables stay")
+    target.publish(spark, list(tables))
+
+
+def run_full_refresh(spark: SparkSession, sources: Sources, target: str | JdbcTarget | FolderTarget,
+                     export_dir: str | None = None) -> dict:
+    """Full refresh of the warehouse in ``target``: a Parquet folder, or a store with readers of its own.
+
+    For such a store the tables are built in the working folder and published
+    together once all are complete.
 
     Order: the date dimension (seed, tips, reviews), then the business
     dimension, the category bridge, the user dimension, the tip fact and its CSV
@@ -301,6 +322,10 @@ def run_full_refresh(spark: SparkSession, sources: Sources, target: str, export_
     users against loaded ones, and what became of every review. Returns the date
     audit and the paths written.
     """
+    if not isinstance(target, str):
+        written = run_full_refresh(spark, sources, work_path(spark, "refresh", uuid.uuid4().hex), export_dir)
+        publish_tables(spark, {name: spark.read.parquet(path) for name, path in written["tables"].items()}, target)
+        return written
     export_dir = (export_dir or f"{target.rstrip('/')}/exports").rstrip("/")
     date_audit = load_date_dimension(spark, sources, target)
     star = stored_star(spark, sources, target)
@@ -311,9 +336,9 @@ def run_full_refresh(spark: SparkSession, sources: Sources, target: str, export_
     overwrite_table(star.dim_user, target, "dim_user")
     overwrite_table(star.fact_tip, target, "fact_tip")
     fact_tip = read_warehouse_table(spark, target, "fact_tip")
-    export_csv(fact_tip, f"{export_dir}/tip_export", single_file=csv_single_file)
+    export_csv(fact_tip, f"{export_dir}/tip_export")
     overwrite_table(star.fact_review, target, "fact_review")
-    export_csv(star.review_rejects, f"{export_dir}/review_rejects", single_file=csv_single_file)
+    export_csv(star.review_rejects, f"{export_dir}/review_rejects")
     overwrite_table(star.dim_review_detail, target, "dim_review_detail")
     overwrite_table(spark.createDataFrame(date_audit, "batch string, rows_added long, first_key int, last_key int"),
                     target, "report_date_load")
@@ -329,7 +354,7 @@ def run_full_refresh(spark: SparkSession, sources: Sources, target: str, export_
 
 
 def read_csv_export(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    return (spark.read.schema(schema).option("header", "true").option("nullValue", "")
+    return (spark.read.schema(schema).option("header", "true").option("nullValue", NO_NULL_TOKEN)
             .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]").csv(path))
 
 
@@ -444,6 +469,28 @@ def build_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     return warehouse_row_counts(spark, written)
 
 
+def publish_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Full refresh behind the readers' backs, then what they find: rows, filled and distinct values by column."""
+    target = FolderTarget(_work_target(spark, source_dir, "publish_warehouse"))
+    run_full_refresh(spark, load_sources(spark, source_dir), target)
+    return column_profile({name: target.read(spark, name) for name in WAREHOUSE_TABLES})
+
+
+def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
+    """One row per table and column: rows, those that aren't NULL, and different values."""
+    parts = []
+    for name, df in tables.items():
+        # Digests stand for the values, so that no text is shuffled.
+        values = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.sha2(df[c].cast("string"), 256).alias("value"))
+                                     for c in df.columns])).alias("v")
+        found = df.select(values).groupBy("v.column_name").agg(
+            F.count(F.lit(1)).alias("rows"), F.count("v.value").alias("filled"), F.count_distinct("v.value").alias("distinct_values"))
+        columns = df.sparkSession.createDataFrame([(name, c) for c in df.columns], "table_name string, column_name string")
+        parts.append(columns.join(found, "column_name", "left").select("table_name", "column_name", *[
+            F.coalesce(c, F.lit(0)).alias(c) for c in ("rows", "filled", "distinct_values")]))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def user_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Source user rows against loaded user-dimension rows."""
     star = StarSchema.from_dir(spark, source_dir)

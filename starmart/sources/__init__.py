@@ -13,15 +13,15 @@ from starmart.sources.readers import (
 )
 from starmart.sources.schemas import SCHEMAS
 from starmart.sources.sinks import (
-    JdbcTarget,
     append_table,
     export_csv,
     overwrite_table,
     read_warehouse_table,
 )
+from starmart.sources.stores import FolderTarget, JdbcTarget
 
 __all__ = [
     "SourceLayout", "Sources", "load_sources", "read_jdbc_query", "read_jdbc_table",
     "read_json_lines", "read_multiline_csv", "read_parquet_table", "read_stream_table",
-    "SCHEMAS", "JdbcTarget", "append_table", "export_csv", "overwrite_table", "read_warehouse_table",
+    "SCHEMAS", "FolderTarget", "JdbcTarget", "append_table", "export_csv", "overwrite_table", "read_warehouse_table",
 ]

@@ -10,12 +10,16 @@ from __future__ import annotations
 
 import posixpath
 from dataclasses import dataclass, field
+from typing import TYPE_CHECKING
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from starmart.sources.schemas import SCHEMAS
 
+if TYPE_CHECKING:
+    from starmart.sources.stores import JdbcTarget
+
 SOURCE_NAMES = ("business", "checkin", "tip", "reviewer", "review")
 
 # A token that never occurs in text. Used as the CSV null marker so that only
@@ -114,6 +118,8 @@ class Sources:
     tip: DataFrame
     reviewer: DataFrame
     review: DataFrame
+    #: The distinct days of reviews in a column ``date``, if the source can tell them without handing over the reviews.
+    review_dates: DataFrame | None = None
 
     def as_dict(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in SOURCE_NAMES}
@@ -124,14 +130,14 @@ class SourceLayout:
     """Where and in which format each source lives.
 
     ``formats`` maps a source name to 'parquet', 'json', 'csv' or 'jdbc'; ``paths``
-    to a path (or, for 'jdbc', a table name); ``jdbc_url`` and ``jdbc_properties``
-    describe the source database.
+    to a path (or, for 'jdbc', a table name). ``database`` is the source database. Its
+    tables are read in ``parts`` ranges of their keys at once.
     """
 
     paths: dict[str, str]
     formats: dict[str, str] = field(default_factory=dict)
-    jdbc_url: str | None = None
-    jdbc_properties: dict | None = None
+    database: JdbcTarget | None = None
+    parts: int = 32
     csv_escape: str = "\\"
 
     @classmethod
@@ -152,12 +158,16 @@ class SourceLayout:
         if fmt == "csv":
             return read_multiline_csv(spark, path, schema, escape=self.csv_escape)
         if fmt == "jdbc":
-            df = read_jdbc_table(spark, self.jdbc_url, path, self.jdbc_properties)
+            # The first column of each declared schema is the table's key.
+            df = self.database.read(spark, path, self.database.key_ranges(spark, path, schema.fieldNames()[0], self.parts))
             return df.select([df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
         raise ValueError(f"unknown source format {fmt!r}")
 
     def load(self, spark: SparkSession) -> Sources:
-        return Sources(**{name: self.read(spark, name) for name in SOURCE_NAMES})
+        dates = None
+        if self.formats.get("review") == "jdbc":
+            dates = self.database.query(spark, f"SELECT DISTINCT CAST(date AS DATE) AS date FROM {self.paths['review']}")
+        return Sources(**{name: self.read(spark, name) for name in SOURCE_NAMES}, review_dates=dates)
 
 
 def load_sources(spark: SparkSession, source_dir: str) -> Sources:

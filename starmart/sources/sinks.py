@@ -2,23 +2,15 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 
-
-@dataclass
-class JdbcTarget:
-    """A warehouse database reached through JDBC."""
-
-    url: str
-    properties: dict
+from starmart.sources.stores import JdbcTarget
 
 
 def overwrite_table(df: DataFrame, target: str | JdbcTarget, name: str) -> None:
     """Full refresh of one table. Deterministic inputs make a rerun rewrite it identically."""
     if isinstance(target, JdbcTarget):
-        df.write.mode("overwrite").jdbc(target.url, name, properties=target.properties)
+        target.write(df, name, "overwrite")
     else:
         df.write.mode("overwrite").parquet(f"{target.rstrip('/')}/{name}")
 
@@ -26,7 +18,7 @@ def overwrite_table(df: DataFrame, target: str | JdbcTarget, name: str) -> None:
 def append_table(df: DataFrame, target: str | JdbcTarget, name: str) -> None:
     """Add rows to a table, matching columns by name."""
     if isinstance(target, JdbcTarget):
-        df.write.mode("append").jdbc(target.url, name, properties=target.properties)
+        target.write(df, name, "append")
     else:
         df.write.mode("append").parquet(f"{target.rstrip('/')}/{name}")
 
@@ -34,18 +26,16 @@ def append_table(df: DataFrame, target: str | JdbcTarget, name: str) -> None:
 def read_warehouse_table(spark: SparkSession, target: str | JdbcTarget, name: str) -> DataFrame:
     """Read back a table that an earlier job loaded."""
     if isinstance(target, JdbcTarget):
-        return spark.read.jdbc(target.url, name, properties=target.properties)
+        return target.read(spark, name)
     return spark.read.parquet(f"{target.rstrip('/')}/{name}")
 
 
-def export_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
+def export_csv(df: DataFrame, path: str) -> None:
     """Replace a folder with comma-separated text that has a header line.
 
-    NULLs are written as empty fields. Part files are written in parallel;
-    ``single_file`` funnels everything through one task and is meant for small
-    exports only.
+    NULLs are written as empty fields, empty texts as quoted ones. Part files are
+    written in parallel.
     """
-    out = df.coalesce(1) if single_file else df
-    (out.write.mode("overwrite").option("header", "true").option("delimiter", ",")
+    (df.write.mode("overwrite").option("header", "true").option("delimiter", ",")
      .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
      .option("nullValue", "").option("emptyValue", '""').csv(path))
