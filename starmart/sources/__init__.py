@@ -4,6 +4,7 @@ from starmart.sources.readers import (
     SourceLayout,
     Sources,
     load_sources,
+    load_table,
     read_jdbc_query,
     read_jdbc_table,
     read_json_lines,
@@ -21,7 +22,7 @@ from starmart.sources.sinks import (
 from starmart.sources.stores import FolderTarget, JdbcTarget
 
 __all__ = [
-    "SourceLayout", "Sources", "load_sources", "read_jdbc_query", "read_jdbc_table",
+    "SourceLayout", "Sources", "load_sources", "load_table", "read_jdbc_query", "read_jdbc_table",
     "read_json_lines", "read_multiline_csv", "read_parquet_table", "read_stream_table",
     "SCHEMAS", "FolderTarget", "JdbcTarget", "append_table", "export_csv", "overwrite_table", "read_warehouse_table",
 ]

@@ -173,3 +173,8 @@ class SourceLayout:
 def load_sources(spark: SparkSession, source_dir: str) -> Sources:
     """The five sources stored as Parquet files in one folder."""
     return SourceLayout.parquet_folder(source_dir).load(spark)
+
+
+def load_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """One table stored as a Parquet file, with its declared schema."""
+    return read_parquet_table(spark, f"{source_dir.rstrip('/')}/{name}.parquet", SCHEMAS[name])

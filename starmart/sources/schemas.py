@@ -2,6 +2,7 @@
 (a full pass over JSON and CSV input) and keeps column types stable."""
 
 from pyspark.sql.types import (
+    DateType,
     DoubleType,
     LongType,
     StringType,
@@ -41,10 +42,25 @@ REVIEW = _schema(
     ("text", StringType()), ("date", TimestampNTZType()),
 )
 
+# Reviews as they come in, before they are checked. A submission can be delivered more than once.
+SUBMISSION = _schema(
+    ("submission_id", LongType()), ("user_id", StringType()), ("business_id", StringType()),
+    ("stars", DoubleType()), ("written_at", TimestampNTZType()), ("arrived_at", TimestampNTZType()),
+)
+
+# Periodic exports of all listings.
+LISTING_SNAPSHOT = _schema(
+    ("business_id", StringType()), ("snapshot_date", DateType()), ("name", StringType()), ("city", StringType()),
+    ("state", StringType()), ("latitude", DoubleType()), ("longitude", DoubleType()), ("stars", DoubleType()),
+    ("review_count", LongType()), ("is_open", LongType()), ("categories", StringType()),
+)
+
 SCHEMAS = {
     "business": BUSINESS,
     "checkin": CHECKIN,
     "tip": TIP,
     "reviewer": REVIEWER,
     "review": REVIEW,
+    "submission": SUBMISSION,
+    "listing_snapshot": LISTING_SNAPSHOT,
 }

@@ -35,7 +35,7 @@ class StreamPaths:
         return f"{self.root}/{name}"
 
 
-def _finish(query) -> None:
+def finish(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -74,7 +74,7 @@ def run_counts(counts: DataFrame, table: str, paths: StreamPaths) -> str:
 
     q = (counts.writeStream.outputMode("update").foreachBatch(write)
          .option("checkpointLocation", paths.checkpoint).trigger(availableNow=True).start())
-    _finish(q)
+    finish(q)
     return table
 
 
@@ -122,7 +122,7 @@ def run_review_dedup(reviews: DataFrame, paths: StreamPaths) -> str:
     q = (reviews.dropDuplicates(REVIEW_COLUMNS).writeStream.format("parquet").outputMode("append")
          .option("path", table).option("checkpointLocation", paths.checkpoint)
          .trigger(availableNow=True).start())
-    _finish(q)
+    finish(q)
     return table
 
 
@@ -158,7 +158,7 @@ def run_review_quarantine(reviews: DataFrame, paths: StreamPaths) -> tuple[str,
 
     q = (reviews.writeStream.foreachBatch(write).option("checkpointLocation", paths.checkpoint)
          .trigger(availableNow=True).start())
-    _finish(q)
+    finish(q)
     return accepted, quarantined
 
 
@@ -234,7 +234,7 @@ def run_windowed_counts(reviews: DataFrame, paths: StreamPaths, lateness: str =
                       F.col("w.end").cast("timestamp_ntz").alias("window_end"), "reviews"))
     q = (counts.writeStream.format("parquet").outputMode("append").option("path", table)
          .option("checkpointLocation", paths.checkpoint).trigger(availableNow=True).start())
-    _finish(q)
+    finish(q)
     return table
 
 
@@ -265,7 +265,7 @@ def run_dim_date_extend(days: DataFrame, paths: StreamPaths) -> str:
 
     q = (days.writeStream.foreachBatch(write).option("checkpointLocation", paths.checkpoint)
          .trigger(availableNow=True).start())
-    _finish(q)
+    finish(q)
     return table
 
 

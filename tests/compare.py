@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-SOURCES = ("business", "checkin", "tip", "reviewer", "review")
+SOURCES = ("business", "checkin", "tip", "reviewer", "review", "submission", "listing_snapshot")
 
 
 def duck_result(sql: str, source_dir: str) -> pd.DataFrame:
