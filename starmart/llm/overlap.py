@@ -7,9 +7,11 @@ of each group below them.
 
 In as many dimensions as the bound needs, boxes over a whole corpus overlap and
 exclude nothing. So the corpus is first parted without losing a pair: similar
-sets differ in at most ``d`` n-grams, so of ``d + 1`` blocks of groups one at
-least is equal in both. Documents connected by equal blocks make up a cluster, and
-each cluster has its own trees. A large cluster is searched in parts, against a
+sets differ in at most ``d`` n-grams, so of ``d + k`` blocks of groups at least ``k``
+are equal in both. Of its blocks each document therefore leaves out the ``k - 1`` that
+are most common in the corpus, such as those of widespread passages, and still shares
+one with every similar document. Documents connected by equal blocks make up a
+cluster, and each cluster has its own trees. A large cluster is searched in parts, against a
 bounded number of its documents at a time, until what remains is connected.
 """
 
@@ -95,51 +97,58 @@ def _class_of(size: int, percent: int) -> list[tuple[int, int, int]]:
 
     Classes are so wide that similar sets lie in the same or in neighbouring
     ones. The smaller set of a pair has fewer than ``upper`` n-grams, which bounds
-    how many the two can differ in. There are spare blocks for those that will be empty.
+    how many the two can differ in. There are spare blocks, a tenth to leave out and
+    some for those that will be empty.
     """
     number, lower, found = 0, 1, []
     while lower <= size:
         upper = lower * 100 // percent + 1
         differ = (upper - 1) * (100 - percent) // percent
-        empty = (differ + 1) * math.exp(-lower / (differ + 1))
-        found.append((number, differ, differ + 1 + int(empty + 3 * math.sqrt(empty))))
+        blocks = differ + 1 + differ // 10
+        empty = blocks * math.exp(-lower / blocks)
+        found.append((number, differ, blocks + int(empty + 3 * math.sqrt(empty))))
         number, lower = number + 1, upper
     return found[-2:]
 
 
-def _block_keys(own: np.ndarray, classes: list[tuple[int, int, int]]) -> np.ndarray:
+def _block_keys(own: np.ndarray, classes: list[tuple[int, int, int]]) -> tuple[np.ndarray, list[int]]:
     """A key for each block of groups, from the counts in it: equal keys mean equal blocks.
 
-    Empty blocks would connect unrelated documents. If more blocks are filled than
-    a similar set can differ in, a filled one is equal in both, and empty ones get no key.
+    Also how many of them a similar set has at least, for classes of even and of odd
+    numbers; a key's last bit tells which it belongs to. Empty blocks would connect
+    unrelated documents. They get a key only if all filled ones might differ.
     """
-    keys = []
+    keys, common = [], [1, 1]
     for number, differ, blocks in classes:
         counts = np.zeros(blocks, np.uint64)
         np.add.at(counts, (own >> np.uint64(32)) % np.uint64(blocks), _mixed(own))
         own_keys = _mixed(counts + np.arange(blocks, dtype=np.uint64) * np.uint64(_BASE) + np.uint64(number + 1))
+        own_keys = (own_keys & ~np.uint64(1)) | np.uint64(number % 2)
         filled = counts != 0
+        common[number % 2] = max(1, int(filled.sum()) - differ)
         keys.append(own_keys[filled] if filled.sum() > differ else own_keys)
-    return np.concatenate(keys).view(np.int64)
+    return np.concatenate(keys).view(np.int64), common
 
 
 def _outlines(words: int, percent: int) -> Callable:
     def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classes: dict = {}
         for batch in batches:
-            sizes, nodes, keys = [], [], []
+            sizes, nodes, keys, common = [], [], [], []
             for text in batch["text"]:
                 own = shingles(text.as_py() or "", words)
                 sizes.append(len(own))
                 nodes.append(int(_mixed(own).sum(dtype=np.uint64).view(np.int64)) if len(own) else None)
                 if len(own) not in classes:
                     classes[len(own)] = _class_of(len(own), percent)
-                keys.append(_block_keys(own, classes[len(own)]) if len(own) else np.zeros(0, np.int64))
+                own_keys, own_common = _block_keys(own, classes[len(own)]) if len(own) else (np.zeros(0, np.int64), [1, 1])
+                keys.append(own_keys)
+                common.append(own_common)
             ends = np.cumsum([0, *map(len, keys)])
             yield pa.record_batch(
-                [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
+                [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(common, pa.list_(pa.int32())),
                  pa.LargeListArray.from_arrays(pa.array(ends, pa.int64()), pa.array(np.concatenate(keys))).cast(pa.list_(pa.int64()))],
-                names=["doc_id", "size", "node", "keys"])
+                names=["doc_id", "size", "node", "common", "keys"])
     return outline
 
 
@@ -243,6 +252,21 @@ def _linked(sets: DataFrame, percent: int) -> DataFrame:
         links = saved(links.unionByName(_searched(sets, tree, percent)))
 
 
+def _candidates(outlines: DataFrame) -> DataFrame:
+    """Links ``a, b`` that connect all documents with an equal block among their less common ones."""
+    blocks = outlines.select("node", "common", F.explode("keys").alias("key"))
+    shared = saved(blocks.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last"), F.count(F.lit(1)).alias("n"))
+                   .where("first != last").select("key", "n"))
+    met = KeyFilter(shared.select("key")).mark(blocks, F.col("key"), "may").where("may").join(shared, "key")
+    odd = F.pmod("key", F.lit(2)).cast("int")
+    ranked = met.groupBy("node", odd.alias("odd")).agg(
+        F.sort_array(F.collect_set(F.struct("n", "key"))).alias("keys"), F.max(F.get("common", odd)).alias("common"))
+    rare = saved(ranked.select("node", F.explode(F.slice("keys", F.lit(1), F.greatest(F.lit(0), F.size("keys") - F.col("common") + 1)))
+                               .alias("k")).select("node", "k.key"))
+    first = saved(rare.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first != last").select("key", "first"))
+    return rare.join(first, "key").where("node != first").select(F.col("node").alias("a"), F.col("first").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``n_shingles`` and ``component_id``.
 
@@ -253,14 +277,10 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     """
     rows = packed(docs).select("row.doc_id", "row.text")
     id_type = rows.schema["doc_id"].dataType.simpleString()
-    prints = saved(rows.mapInArrow(_outlines(words, percent), f"doc_id {id_type}, size long, node long, keys array<long>"))
-
-    blocks = prints.select("node", F.explode("keys").alias("key"))
-    shared = saved(blocks.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first != last")
-                   .select("key", "first"))
-    wanted = KeyFilter(shared.select("key")).mark(blocks, F.col("key"), "may").where("may").select("node", "key")
-    edges = wanted.join(shared, "key").where("node != first").select(F.col("node").alias("a"), F.col("first").alias("b"))
-    clusters = connected_components(edges.distinct()).select("node", F.col("component").alias("cluster"))
+    # The keys are worked out again where they are needed: they take as much room as the texts.
+    outlines = rows.mapInArrow(_outlines(words, percent), f"doc_id {id_type}, size long, node long, common array<int>, keys array<long>")
+    prints = saved(outlines.select("doc_id", "size", "node"))
+    clusters = connected_components(_candidates(outlines)).select("node", F.col("component").alias("cluster"))
 
     # One document stands for all with its set of n-grams.
     numbered = prints.where("doc_id is not null").select("node", "doc_id").join(lookup_side(clusters), "node")
