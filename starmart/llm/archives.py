@@ -21,10 +21,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmart.llm.tables import lookup_side, packed, table, text_of
+from starmart.llm.tables import KeyFilter, lookup_side, packed, table, text_of
 from starmart.session import saved, work_path
 
-MAGIC = "WARC/1.1\r\n"
+#: What a record of version 1.0 or 1.1 begins with; ``VERSIONS`` follow.
+MAGIC = "WARC/1."
+VERSIONS = (b"0\r\n", b"1\r\n")
 BREAK = "\r\n\r\n"
 _LENGTH = re.compile(rb"(?i)(?:^|\r\n)Content-Length:[ \t]*(\d+)[ \t]*(?:\r\n|$)")
 
@@ -62,7 +64,7 @@ def write_archives(pages: DataFrame, path: str, min_bytes: int = 0, captured: st
         F.lit("revisit\r\nWARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
               "\r\nWARC-Refers-To: "), _record_id(F.col("first_id")))).otherwise("response")
     record = F.concat(
-        F.lit(MAGIC + "WARC-Type: "), kind, F.lit("\r\nWARC-Record-ID: "), _record_id(F.col("page_id")),
+        F.lit(MAGIC + "1\r\nWARC-Type: "), kind, F.lit("\r\nWARC-Record-ID: "), _record_id(F.col("page_id")),
         F.lit("\r\nWARC-Target-URI: "), F.regexp_replace("url", r"[\x00-\x20\x7F]", ""),
         F.lit(f"\r\nWARC-Date: {captured}\r\nWARC-Payload-Digest: sha1:"), F.col("digest"),
         F.lit("\r\nContent-Type: application/http;msgtype=response\r\nContent-Length: "),
@@ -81,7 +83,7 @@ def _with_offsets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             if file != at:
                 at, offset = file, 0
             data = piece.as_py()
-            end = data.find(b"\r\n\r\n")
+            end = data.find(b"\r\n\r\n") if data.startswith(VERSIONS) else -1
             length = _LENGTH.search(data, 0, end + 2) if end >= 0 else None
             starts.append(offset)
             follows.append(offset + end + 8 + int(length[1]) + len(MAGIC) if length and len(length[1]) < 16 else None)
@@ -115,22 +117,28 @@ def reachable(links: DataFrame) -> DataFrame:
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """The records of all archives below ``path``, one row each, with their whole payload.
 
-    Returns ``page_id, record_type, refers_to, stated_bytes, stated_digest,
+    Returns ``record_id, page_id, record_type, refers_to, stated_bytes, stated_digest,
     payload``; a revisit has an empty payload and states that of its response.
+    ``page_id`` and ``refers_to`` are NULL for records that others wrote, whose
+    ``record_id`` isn't made of a page's number.
     """
     pieces = _pieces(spark, path)
     links = saved(pieces.select("file", "start", "next"))
     heads = reachable(links).select("file", "start", F.col("start").alias("head"))
     along = Window.partitionBy("file").orderBy("start").rowsBetween(Window.unboundedPreceding, 0)
     owned = (links.select("file", "start").join(heads, ["file", "start"], "left")
-             .withColumn("owner", F.last("head", ignorenulls=True).over(along)).where("owner is not null"))
+             .withColumn("owner", F.last("head", ignorenulls=True).over(along)))
     owned = saved(owned.withColumn("parts", F.count(F.lit(1)).over(Window.partitionBy("file", "owner")))
-                  .select("file", "start", "owner", "parts"))
-    joined = pieces.select("file", "start", "piece").join(owned, ["file", "start"])
-    whole = joined.where("parts = 1").select(F.col("piece").alias("record"))
+                  .select("file", "start", "owner", "parts").where("owner is null or parts > 1"))
+    # Nearly every piece is a whole record. Only the others have to be looked up and moved.
+    key = F.xxhash64("file", "start")
+    marked = KeyFilter(owned.select(key)).mark(pieces.select("file", "start", "piece"), key, "cut")
+    cut = saved(marked.where("cut").join(owned, ["file", "start"], "left"))
+    whole = marked.where("not cut").select(F.col("piece").alias("record")).unionByName(
+        cut.where("parts is null").select(F.col("piece").alias("record")))
     # Payloads that hold the magic were cut there; put their pieces together again.
     parts = F.transform(F.array_sort(F.collect_list(F.struct("start", F.hex("piece").alias("piece")))), lambda p: p["piece"])
-    mended = (joined.where("parts > 1").groupBy("file", "owner")
+    mended = (cut.where("owner is not null").groupBy("file", "owner")
               .agg(F.unhex(F.array_join(parts, MAGIC.encode().hex())).alias("record")).select("record"))
     return _parsed(whole).unionByName(_parsed(mended))
 
@@ -148,13 +156,14 @@ def _parsed(records: DataFrame) -> DataFrame:
         return F.when(found != "", found)
 
     return records.select(
-        field(head, "WARC-Record-ID", "<urn:page:([^>]*)>").cast("long").alias("page_id"),
+        field(head, "WARC-Record-ID", "<?([^>\r\n]*)").alias("record_id"),
+        field(head, "WARC-Record-ID", "<urn:page:([0-9-]+)>").cast("long").alias("page_id"),
         field(head, "WARC-Type", r"(\w+)").alias("record_type"),
-        field(head, "WARC-Refers-To", "<urn:page:([^>]*)>").cast("long").alias("refers_to"),
+        field(head, "WARC-Refers-To", "<urn:page:([0-9-]+)>").cast("long").alias("refers_to"),
         field(http, "Content-Length", r"(\d+)").cast("long").alias("stated_bytes"),
         field(head, "WARC-Payload-Digest", "sha1:([A-Z2-7]+)").alias("stated_digest"),
         F.expr("substring(record, 1, 0)").alias("nothing"), skip.alias("skip"), size.alias("size"), "record",
-    ).select("page_id", "record_type", "refers_to", "stated_bytes", "stated_digest",
+    ).select("record_id", "page_id", "record_type", "refers_to", "stated_bytes", "stated_digest",
              F.when(F.col("size") > 0, F.substring("record", F.col("skip") + 1, F.col("size")))
              .otherwise(F.col("nothing")).alias("payload"))
 

@@ -2,14 +2,12 @@ r"""Drop lines that an earlier line repeats, exactly or but for one word.
 
 Two lines lie within one edit of each other (a word replaced, put in or left out)
 if they become equal once a word at the same place is deleted from both, or a word
-from one of them. So each line emits the hash of every variant with one word
-deleted, and of the line itself; lines meet in an ordinary join on these hashes.
-Only the earliest line of each meeting is kept at hand, so a line that occurs in
-every document costs no more than another.
-
-Most lines have no such neighbour. Lines within one edit share their first or
-their last half, so variants are emitted only for lines of which half occurs in
-another line too.
+from one of them. Such lines share their first or their last half, so the edit lies
+in the other. For each half that occurs in another line too, a line emits the hash of
+that half with every variant of the rest: whole, and with one word deleted. Lines meet
+in an ordinary join on these hashes. Hashes travel alone first; only for those that
+come twice do places follow. Only the earliest line of each meeting is kept at hand,
+so a line that occurs in every document costs no more than another.
 """
 
 from __future__ import annotations
@@ -20,7 +18,7 @@ from pyspark.sql import functions as F
 from starmart.llm.tables import KeyFilter, lookup_side, packed, table, text_of
 from starmart.session import saved
 
-#: Shorter lines go only if equal: one word of few is too much of a change. Those one word shorter can still be the earlier line.
+#: Shorter lines go only if equal, unless asked otherwise: one word of few is too much of a change.
 NEAR_WORDS = 5
 WHOLE = -1
 
@@ -42,19 +40,24 @@ def _words(text: Column, count: Column) -> Column:
 
 
 def _halves(text: Column, size: Column) -> Column:
-    """Hashes of the first and of the last half, rounded down and up to meet lines one word longer or shorter."""
+    """Both halves of a line as ``key``, a hash, and ``words``, how many from the start or, if negative, from the end.
+
+    Halves are rounded down and up, to meet those of lines one word longer or shorter.
+    """
     less = F.floor(size / 2).cast("int")
-    keys = [F.xxhash64(F.lit(side), _words(text, half * sign)) for half in (less, size - less)
-            for side, sign in (("first", 1), ("last", -1))]
-    return F.array_distinct(F.array(*keys))
+    return F.array_distinct(F.array(*[F.struct(F.xxhash64(F.lit(side), _words(text, count)).alias("key"), count.alias("words"))
+                                      for half in (less, size - less) for side, count in (("first", half), ("last", -half))]))
 
 
-def _variants(lines: DataFrame) -> DataFrame:
-    """The hash of each line without the word ``at``, and of the whole line."""
-    text, size, at = F.col("text"), F.col("size"), F.col("at")
-    rest = F.when(at == WHOLE, text).otherwise(F.trim(F.concat(_words(text, at), F.lit(" "), _words(text, at + 1 - size))))
-    return lines.select("line", "place", "text", "size", F.explode(F.sequence(F.lit(WHOLE), size - 1)).alias("at")).select(
-        "line", "place", "size", "at", F.xxhash64(rest).alias("rest"))
+def _variants(halves: DataFrame) -> DataFrame:
+    """A hash of each half with the rest of its line, whole or without the word ``at``."""
+    words, at, more = F.col("half.words"), F.col("at"), F.col("more")
+    rest = F.when(words > 0, _words(F.col("text"), words - F.col("size"))).otherwise(_words(F.col("text"), words + F.col("size")))
+    parts = halves.select("line", "place", "size", "half", (F.col("size") - F.abs(words)).alias("more"), rest.alias("part"))
+    less = F.when(at == WHOLE, F.col("part")).otherwise(
+        F.trim(F.concat(_words(F.col("part"), at), F.lit(" "), _words(F.col("part"), at + 1 - more))))
+    return parts.withColumn("at", F.explode(F.sequence(F.lit(WHOLE), more - 1))).select(
+        "line", "place", "size", "at", F.xxhash64("half.key", less).alias("rest"))
 
 
 def _one_edit_apart(a: Column, b: Column) -> Column:
@@ -66,19 +69,22 @@ def _one_edit_apart(a: Column, b: Column) -> Column:
     return (until > 0) & (F.abs(more) <= 1) & (rest_a == rest_b)
 
 
-def _near(lines: DataFrame, halves: DataFrame) -> DataFrame:
+def _near(lines: DataFrame, halves: DataFrame, near_words: int) -> DataFrame:
     """``line`` and the place of the earliest other line within one edit, if that comes first."""
-    half = halves.select("line", F.explode("halves").alias("half"))
-    common = half.groupBy("half").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("half")
-    some = KeyFilter(common).mark(half, F.col("half"), "common").where("common").select("line").distinct()
-    marked = KeyFilter(some.select(F.xxhash64("line"))).mark(lines.where(F.col("size") >= NEAR_WORDS - 1), F.xxhash64("line"), "wanted").where("wanted")
-    texts = saved(marked.groupBy("line").agg(F.min("place").alias("place"), F.first("text").alias("text"),
-                                               F.first("size").alias("size")))
-    variants = _variants(texts)
-    first = (variants.groupBy("rest", "at").agg(F.min(F.struct("place", "line")).alias("first"), F.count(F.lit(1)).alias("n"))
-             .groupBy("rest").agg(F.collect_list(F.struct("at", "first")).alias("firsts"), F.sum("n").alias("n")).where("n > 1"))
-    first = saved(first.select("rest", "firsts"))
-    met = KeyFilter(first.select("rest")).mark(variants.where(F.col("size") >= NEAR_WORDS), F.col("rest"), "met").where("met").join(first, "rest")
+    half = halves.select("line", F.explode("halves.key").alias("half"))
+    common = KeyFilter(half.groupBy("half").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("half"))
+    some = common.mark(half, F.col("half"), "common").where("common").select("line").distinct()
+    # Lines one word shorter can still be the earlier line.
+    marked = KeyFilter(some.select(F.xxhash64("line"))).mark(lines.where(F.col("size") >= near_words - 1), F.xxhash64("line"), "wanted")
+    texts = saved(marked.where("wanted").groupBy("line").agg(
+        F.min("place").alias("place"), F.first("text").alias("text"), F.first("size").alias("size")))
+    shared = texts.select("line", "place", "text", "size", F.explode(_halves(F.col("text"), F.col("size"))).alias("half"))
+    variants = _variants(common.mark(shared, F.col("half.key"), "common").where("common"))
+    twice = KeyFilter(variants.groupBy("rest").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("rest"))
+    met = saved(twice.mark(variants, F.col("rest"), "met").where("met"))
+    first = saved(met.groupBy("rest", "at").agg(F.min(F.struct("place", "line")).alias("first"))
+                  .groupBy("rest").agg(F.collect_list(F.struct("at", "first")).alias("firsts")))
+    met = met.where(F.col("size") >= near_words).join(first, "rest")
     own = F.col("at")
     fits = F.filter("firsts", lambda f: F.when(own == WHOLE, f["at"] != WHOLE).otherwise((f["at"] == own) | (f["at"] == WHOLE)))
     best = F.array_min(F.transform(fits, lambda f: f["first"]))
@@ -86,25 +92,38 @@ def _near(lines: DataFrame, halves: DataFrame) -> DataFrame:
              .groupBy("line").agg(F.min("best").alias("best")).select("line", "best.place", F.col("best.line").alias("other")))
     words = texts.select("line", F.split("text", " ").alias("words"))
     return (pairs.join(words, "line").join(words.toDF("other", "other_words"), "other")
-            .where(_one_edit_apart(F.col("words"), F.col("other_words"))).select("line", F.col("place").alias("near")))
+            .where(_one_edit_apart(F.col("words"), F.col("other_words"))).select("line", "other", F.col("place").alias("near")))
+
+
+def _that_stay(near: DataFrame) -> DataFrame:
+    """``near`` with the places of lines that go replaced by those of the lines they go for."""
+    near = saved(near)
+    while True:
+        onward = near.select(F.col("line").alias("other"), F.col("other").alias("next"), F.col("near").alias("beyond"))
+        moved = saved(near.join(onward, "other", "left"))
+        if moved.where("next is not null").isEmpty():
+            return near.drop("other")
+        near = moved.select("line", F.coalesce("next", "other").alias("other"), F.coalesce("beyond", "near").alias("near"))
 
 
-def repeated_lines(docs: DataFrame) -> DataFrame:
+def repeated_lines(docs: DataFrame, near_words: int = NEAR_WORDS) -> DataFrame:
     """The lines to drop: ``doc_id, line_number``, what is kept instead, and whether it is ``equal``.
 
     Lines are numbered from 0 and compared word by word; blank ones are never
     dropped. A line goes if it equals an earlier one, or if it has at least
-    ``NEAR_WORDS`` words and its first occurrence comes after a line within one
-    edit. Earlier means the smaller ``doc_id`` (NULL last), then the smaller
-    number. Rows with the same ``doc_id`` share their places: a line at the place
-    that is kept stays in all of them.
+    ``near_words`` words (0 for all lines) and its first occurrence comes after a line
+    within one edit. If that one goes for a line within one edit of its own, and so on,
+    the last of them stays and is named for all. Earlier means the smaller ``doc_id``
+    (NULL last), then the smaller number. Rows with the same ``doc_id`` share their
+    places: a line at the place that is kept stays in all of them. NULL and empty texts
+    have no lines. The time for one line grows with the square of its words.
     """
     lines = _lines(docs)
-    halves = F.when(F.col("size") >= NEAR_WORDS - 1, _halves(F.col("text"), F.col("size")))
+    halves = F.when(F.col("size") >= near_words - 1, _halves(F.col("text"), F.col("size")))
     outlines = saved(lines.select("place", "line", halves.alias("halves")))
     distinct = saved(outlines.groupBy("line").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n"),
                                                   F.first("halves").alias("halves")))
-    near = _near(lines, distinct.where("halves is not null"))
+    near = _that_stay(_near(lines, distinct.where("halves is not null"), near_words))
     kept = (distinct.where("n > 1").select("line", "first", F.lit(None).cast(near.schema["near"].dataType).alias("near"))
             .unionByName(near.select("line", F.lit(None).cast(near.schema["near"].dataType).alias("first"), "near"))
             .groupBy("line").agg(F.coalesce(F.min("near"), F.min("first")).alias("kept"), F.min("near").isNull().alias("equal")))

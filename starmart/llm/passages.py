@@ -18,6 +18,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -26,6 +27,8 @@ from starmart.llm.tables import KeyFilter, lookup_side, table, text_of
 from starmart.session import saved
 
 WINDOW, SEED = 20, 8
+#: Text whose hashes a task holds at a time.
+PART_BYTES = 4 << 20
 #: An odd number to weigh the places of a run of words with.
 _BASE = 0x9E3779B97F4A7C15
 
@@ -57,6 +60,16 @@ def _seeds(runs: _Runs, words: int, window: int) -> tuple[np.ndarray, np.ndarray
     return hashes, best
 
 
+def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """``batch`` cut so that a part holds little more than PART_BYTES of text, or one longer text."""
+    ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy(zero_copy_only=False).astype(np.int64))
+    first = 0
+    while first < len(batch):
+        after = int(np.searchsorted(ends, (ends[first - 1] if first else 0) + PART_BYTES, "right")) + 1
+        yield batch.slice(first, after - first)
+        first = after
+
+
 def _matches(id_type: pa.DataType, window: int, each: bool) -> Callable:
     """A function for ``mapInArrow``: the seeds of each document, with the windows that chose them.
 
@@ -65,7 +78,7 @@ def _matches(id_type: pa.DataType, window: int, each: bool) -> Callable:
     """
     def matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.int64()) if each else pa.int64()
-        for batch in batches:
+        for batch in (part for whole in batches for part in _parts(whole)):
             owners, columns = [], []
             for row, text in enumerate(batch["text"]):
                 words = text.as_py().encode("utf-8", "surrogatepass").split()
@@ -116,7 +129,7 @@ def _repeats(docs: DataFrame, window: int) -> DataFrame:
 def _cut(window: int) -> Callable:
     """A function for ``mapInArrow``: the words that stay, and the maximal repeats."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in _parts(whole)):
             sizes, kept, repeats = [], [], []
             for text, found in zip(batch["text"], batch["found"].to_pylist(), strict=True):
                 words = text.as_py().encode("utf-8", "surrogatepass").split()
@@ -127,10 +140,9 @@ def _cut(window: int) -> Callable:
                     edges[run["at"] + run["count"] + window - 1] -= 1
                 if len(words) > window:
                     own = _Runs(words)(np.arange(len(words) - window + 1), window)
-                    again = np.ones(len(own), bool)
-                    again[np.unique(own, return_index=True)[1]] = False
-                    np.add.at(edges, np.flatnonzero(again), 1)
-                    np.add.at(edges, np.flatnonzero(again) + window, -1)
+                    again = np.flatnonzero(pd.Series(own).duplicated())
+                    np.add.at(edges, again, 1)
+                    np.add.at(edges, again + window, -1)
                 gone = np.diff(np.cumsum(edges) > 0, prepend=False, append=False).nonzero()[0].reshape(-1, 2)
                 repeats.append([{"first": a, "last": b} for a, b in gone.tolist()])
                 for a, b in reversed(gone.tolist()):

@@ -9,16 +9,19 @@ document, and two values never share one. Signs between the digits stay in place
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.tables import packed, table
 
-#: Session setting with the key of the registered query.
+#: Session setting with the secret key. Runs with the same key give the same pseudonyms.
 KEY_SETTING = "spark.starmart.pseudonyms.key"
 ROUNDS = 8
 
-EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
+# One class for the whole domain: a repeated group would take stack for each of its labels.
+EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-][A-Za-z0-9.-]*\.[A-Za-z]{2,}"
 ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d]|\.\d)"
 DATE = r"(?<![\d/-])(?:\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4})(?![\d/-])"
 SOCIAL = r"(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-])"
@@ -134,7 +137,11 @@ def _address(found: Column, digits: Column, key: str) -> Column:
 
 
 def _email(found: Column, digits: Column, key: str) -> Column:
-    """Letters and digits of the name, twelve at a time as a number in base 36."""
+    """Letters and digits of the name, twelve at a time as a number in base 36. The domain stays.
+
+    What comes before two dots in a row must do as a domain by itself.
+    """
+    domain = F.substring_index(F.substring_index(found, "@", -1), "..", 1)
     name = F.substring_index(found, "@", 1)
     signs = F.lower(F.regexp_replace(name, "[^A-Za-z0-9]", ""))
 
@@ -147,7 +154,7 @@ def _email(found: Column, digits: Column, key: str) -> Column:
         return F.lower(_padded(F.conv(new.cast("string"), 10, 36), size))
 
     new = F.array_join(F.transform(F.sequence(F.lit(1), F.length(signs), F.lit(12)), part), "")
-    return F.when(F.length(signs) > 0, F.concat(_filled(name, new), F.lit("@"), F.substring_index(found, "@", -1)))
+    return F.when((F.length(signs) > 0) & domain.rlike(r"\.[A-Za-z]{2}"), F.concat(_filled(name, new), F.lit("@"), F.substring_index(found, "@", -1)))
 
 
 def _kind(found: Column) -> Column:
@@ -184,8 +191,13 @@ def pseudonymised(docs: DataFrame, key: str) -> DataFrame:
 
 
 def document_pseudonyms(spark: SparkSession, source_dir: str) -> DataFrame:
-    """One row per document: its text with pseudonyms, and how many of each kind were set."""
-    done = pseudonymised(table(spark, source_dir, "documents"), spark.conf.get(KEY_SETTING, "unkeyed"))
+    """One row per document: its text with pseudonyms, and how many of each kind were set.
+
+    Without a key in the session's settings a new one is drawn that nobody keeps, so
+    the pseudonyms can't be traced back, nor compared with those of another run.
+    """
+    key = spark.conf.get(KEY_SETTING, None) or secrets.token_hex(32)
+    done = pseudonymised(table(spark, source_dir, "documents"), key)
 
     def count(name: str) -> Column:
         return F.size(F.filter("kinds", lambda kind: kind == name)).cast("long").alias(f"n_{name}")
