@@ -26,7 +26,10 @@ WHOLE = -1
 def _lines(docs: DataFrame) -> DataFrame:
     """Every line with a word in it: ``place`` sorts as the documents do, ``line`` is a hash, ``size`` its words."""
     # Other white space becomes single spaces in the whole text at once, which spares a search in every line.
-    plain = F.regexp_replace(text_of("row.text"), r"[\x20\x09\x0B-\x0D]{2,}|[\x09\x0B-\x0D]", " ")
+    plain = text_of("row.text")
+    for sign in "\t\x0b\x0c\r":
+        plain = F.replace(plain, F.lit(sign), F.lit(" "))
+    plain = F.when(plain.contains("  "), F.regexp_replace(plain, " {2,}", " ")).otherwise(plain)
     lines = packed(docs).select("row.doc_id", F.posexplode(F.split(plain, "\n")).alias("number", "text"))
     lines = lines.withColumn("text", F.trim("text")).where("text != ''")
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.col("number").alias("line_number"))
@@ -79,7 +82,7 @@ def _near(lines: DataFrame, halves: DataFrame, near_words: int) -> DataFrame:
     texts = saved(marked.where("wanted").groupBy("line").agg(
         F.min("place").alias("place"), F.first("text").alias("text"), F.first("size").alias("size")))
     shared = texts.select("line", "place", "text", "size", F.explode(_halves(F.col("text"), F.col("size"))).alias("half"))
-    variants = _variants(common.mark(shared, F.col("half.key"), "common").where("common"))
+    variants = saved(_variants(common.mark(shared, F.col("half.key"), "common").where("common")))
     twice = KeyFilter(variants.groupBy("rest").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("rest"))
     met = saved(twice.mark(variants, F.col("rest"), "met").where("met"))
     first = saved(met.groupBy("rest", "at").agg(F.min(F.struct("place", "line")).alias("first"))
