@@ -195,14 +195,21 @@ GROUP BY d.business_id, d.review_day"""
 
 
 def review_gap_days(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Calendar days since the same user's previous review."""
+    """Calendar days since the same user's previous review.
+
+    Only the first review of a user's day can be more than 0 days after the one
+    before it. So the window orders days, and a user with very many reviews has no more of them than the calendar.
+    """
     r = load_sources(spark, source_dir).review
     base = (r.where(F.col("user_id").isNotNull() & F.col("date").isNotNull())
-            .select("user_id", "review_id", "date").distinct())
-    window = Window.partitionBy("user_id").orderBy("date", "review_id")
-    prev = F.lag("date").over(window)
-    return base.select("user_id", "review_id", "date",
-                       F.datediff(calendar_day(F.col("date")), calendar_day(prev)).cast("int").alias("days_since_previous"))
+            .select("user_id", "review_id", "date").distinct().withColumn("day", calendar_day(F.col("date"))))
+    place = F.struct("date", "review_id")
+    days = base.groupBy("user_id", "day").agg(F.min(place).alias("first"))
+    window = Window.partitionBy("user_id").orderBy("day")
+    gaps = saved(days.select("user_id", "day", "first", F.datediff("day", F.lag("day").over(window)).alias("gap")))
+    return base.join(gaps, ["user_id", "day"]).select(
+        "user_id", "review_id", "date", F.when(place.eqNullSafe(F.col("first")), F.col("gap")).otherwise(0).cast("int")
+        .alias("days_since_previous"))
 
 
 REVIEW_GAP_DAYS_SQL = """

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.keys import dense_keys
 from starmart.operators.lookups import checked_broadcast
+from starmart.operators.products import largest_products
 from starmart.operators.topk import top_k_per_group
 from starmart.session import saved
 from starmart.sources import load_sources
@@ -88,39 +89,28 @@ def recommend_businesses(review: DataFrame, business: DataFrame, top_n: int = TO
                          rank: int = 12, max_iter: int = 10, reg: float = 0.08) -> DataFrame:
     """Top ``top_n`` unreviewed businesses per active reviewer by an ALS model.
 
-    Every reviewer needs ``top_n`` plus as many candidates as they have reviewed,
-    so the reviewed ones can be removed and ``top_n`` still remain. Asking for
-    the largest such number for everybody would multiply the output by the
-    heaviest reviewer's history; instead reviewers are grouped by history size
-    in powers of four and each group asks only for its own bound. All groups
-    together cover every reviewer exactly.
+    Each reviewer gets ``top_n`` of the businesses that anybody has rated, or all
+    that they haven't reviewed if these are fewer. Reviewers whose reviews have no stars get
+    what the average reviewer would like. Predictions are inner products of
+    learned factors, so the best ones come from an index over the businesses' factors.
     """
-    ratings = _rating_matrix(review, business)
-    users = dense_keys(ratings, "user_id", "u")
-    items = dense_keys(ratings, "business_id", "i")
-    data = (ratings.join(users, "user_id").join(items, "business_id")
-            .select(F.col("u").cast("int").alias("u"), F.col("i").cast("int").alias("i"), "rating"))
-    als = ALS(userCol="u", itemCol="i", ratingCol="rating", rank=rank, maxIter=max_iter, regParam=reg,
-              seed=SEED, coldStartStrategy="drop", nonnegative=True)
-    # Reviews without stars teach nothing, but their businesses aren't recommended again.
-    model = als.fit(data.where("rating is not null"))
-    history = data.groupBy("u").agg(F.count(F.lit(1)).alias("seen"))
-    tier = F.greatest(F.lit(1), F.ceil(F.log(4.0, F.col("seen")))).cast("int")
-    tiers = history.withColumn("tier", tier)
-    max_tier = tiers.agg(F.max("tier")).first()[0] or 1
-    parts = []
-    for t in range(1, int(max_tier) + 1):
-        subset = tiers.where(F.col("tier") == t).select("u")
-        wanted = top_n + 4 ** t
-        recs = model.recommendForUserSubset(subset, wanted)
-        parts.append(recs.select("u", F.explode("recommendations").alias("r"))
-                     .select("u", F.col("r.i").alias("i"), F.col("r.rating").alias("score")))
-    cands = parts[0]
-    for p in parts[1:]:
-        cands = cands.unionByName(p)
-    fresh = cands.join(data.select("u", "i"), ["u", "i"], "left_anti")
-    top = top_k_per_group(fresh, ["u"], [F.col("score").desc(), F.col("i").asc()], top_n)
-    return (top.join(users, "u").join(items, "i")
+    ratings = saved(_rating_matrix(review, business))
+    users = saved(dense_keys(ratings, "user_id", "query"))
+    items = saved(dense_keys(ratings, "business_id", "item"))
+    data = saved(ratings.join(users, "user_id").join(items, "business_id").select("query", "item", "rating"))
+    rated = data.where("rating is not null")
+    if rated.isEmpty():
+        return ratings.select("user_id", F.lit(0).alias("rank"), "business_id", F.lit(0.0).alias("score")).limit(0)
+    als = ALS(userCol="query", itemCol="item", ratingCol="rating", rank=rank, maxIter=max_iter, regParam=reg,
+              seed=SEED, nonnegative=True)
+    model = als.fit(rated)
+    tastes = saved(model.userFactors.select(F.col("id").cast("long").alias("query"), F.col("features").alias("vector")))
+    average = tastes.agg(F.array(*[F.avg(F.col("vector")[i]).cast("float") for i in range(rank)]).alias("average"))
+    tastes = (users.select("query").join(tastes, "query", "left").crossJoin(F.broadcast(average))  # one row
+              .select("query", F.coalesce("vector", "average").alias("vector")))
+    offers = model.itemFactors.select(F.col("id").cast("long").alias("item"), F.col("features").alias("vector"))
+    top = largest_products(tastes, saved(offers), data.select("query", "item"), top_n, seed=SEED)
+    return (top.join(users, "query").join(items, "item")
             .select("user_id", F.col("rank").cast("int"), "business_id", F.col("score").cast("double")))
 
 

@@ -11,7 +11,7 @@ maintains; running them again resumes from the checkpoint.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions import calendar_day, tip_day, token_count
@@ -20,7 +20,7 @@ from starmart.session import stable_name, work_path
 from starmart.sources import SCHEMAS, read_stream_table
 
 # Bump when a job's state layout changes so old checkpoints are not reused.
-STATE_VERSION = "v2"
+STATE_VERSION = "v3"
 
 
 class StreamPaths:
@@ -117,9 +117,14 @@ REVIEW_COLUMNS = ["review_id", "user_id", "business_id", "stars", "useful", "fun
 
 
 def run_review_dedup(reviews: DataFrame, paths: StreamPaths) -> str:
-    """Pass each distinct review row once into an append-only table."""
+    """Pass each distinct review row once into an append-only table.
+
+    The stream remembers a digest of each text instead of the text.
+    """
     table = paths.table("reviews_distinct")
-    q = (reviews.dropDuplicates(REVIEW_COLUMNS).writeStream.format("parquet").outputMode("append")
+    keys = [name for name in REVIEW_COLUMNS if name != "text"] + ["text_digest"]
+    distinct = reviews.withColumn("text_digest", F.sha2("text", 256)).dropDuplicates(keys).drop("text_digest")
+    q = (distinct.writeStream.format("parquet").outputMode("append")
          .option("path", table).option("checkpointLocation", paths.checkpoint)
          .trigger(availableNow=True).start())
     finish(q)
@@ -218,30 +223,37 @@ def stream_hot_business_days(spark: SparkSession, source_dir: str) -> DataFrame:
 
 WINDOW = "1 hour"
 LATENESS = "2 days"
+HOUR_SCHEMA = "business_id string, window_start timestamp_ntz, window_end timestamp_ntz, reviews bigint"
+
+
+def event_time(date: Column) -> Column:
+    """The instant at which a clock in UTC shows ``date``, to the second, whatever the session's time zone."""
+    return F.timestamp_seconds(F.unix_date(calendar_day(date)) * F.lit(86400).cast("long")
+                               + F.hour(date) * 3600 + F.minute(date) * 60 + F.second(date))
+
+
+def clock_time(instant: Column) -> Column:
+    """What a clock in UTC shows at ``instant``."""
+    return F.expr("timestamp_ntz'1970-01-01 00:00:00'") + F.make_dt_interval(secs=F.unix_seconds(instant))
 
 
 def run_windowed_counts(reviews: DataFrame, paths: StreamPaths, lateness: str = LATENESS) -> str:
-    """Hourly review rows per business over event time with a watermark; rows
-    older than the watermark are dropped, and each window is written once when
-    the watermark passes its end."""
-    table = paths.table("hourly_counts")
+    """Hourly review rows per business over event time. Each batch writes the hours
+    it changed, the latest ones included; rows older than the watermark are dropped."""
     counts = (reviews.where(F.col("business_id").isNotNull() & F.col("date").isNotNull())
-              .withColumn("event_time", F.col("date").cast("timestamp"))
+              .withColumn("event_time", event_time(F.col("date")))
               .withWatermark("event_time", lateness)
               .groupBy("business_id", F.window("event_time", WINDOW).alias("w"))
               .agg(F.count(F.lit(1)).alias("reviews"))
-              .select("business_id", F.col("w.start").cast("timestamp_ntz").alias("window_start"),
-                      F.col("w.end").cast("timestamp_ntz").alias("window_end"), "reviews"))
-    q = (counts.writeStream.format("parquet").outputMode("append").option("path", table)
-         .option("checkpointLocation", paths.checkpoint).trigger(availableNow=True).start())
-    finish(q)
-    return table
+              .select("business_id", clock_time(F.col("w.start")).alias("window_start"),
+                      clock_time(F.col("w.end")).alias("window_end"), "reviews"))
+    return run_counts(counts, paths.table("hourly_counts"), paths)
 
 
 def stream_windowed_review_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Hourly per-business review counts finalised by the watermark."""
+    """Hourly review counts per business; rows that arrive over two days late are left out."""
     paths = StreamPaths(spark, "windowed_review_counts", source_dir)
-    return spark.read.parquet(run_windowed_counts(_stream(spark, source_dir, "review"), paths))
+    return read_counts(spark, run_windowed_counts(_stream(spark, source_dir, "review"), paths), HOUR_SCHEMA)
 
 
 # ------------------------------------------------------- date dimension feed

@@ -4,10 +4,12 @@ stated bounds and held-out accuracy."""
 import math
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from starmart.functions import word_count
+from starmart.operators import products
 from starmart.plans import approx, graphs, learning
 from starmart.sources import load_sources
 from tests.compare import duck_result
@@ -77,14 +79,45 @@ def test_star_prediction_beats_mean_on_held_out(spark, data_dir):
     assert r[0] <= 0.85 * r[1]
 
 
-def test_recommendations_are_new_and_ten_at_most(spark, odd):
-    recs = learning.business_recommendations(spark, odd)
+def test_ten_new_recommendations_for_every_reviewer(spark, odd):
+    recs = learning.business_recommendations(spark, odd).cache()
     src = load_sources(spark, odd)
-    seen = src.review.select("user_id", "business_id").distinct()
-    assert recs.join(seen, ["user_id", "business_id"], "left_semi").isEmpty()
-    assert recs.groupBy("user_id").count().where(F.col("count") > 10).isEmpty()
-    assert recs.select("user_id", "business_id").distinct().count() == recs.count()
-    assert recs.join(src.business.select("business_id"), "business_id", "left_anti").isEmpty()
+    seen = (src.review.where("user_id is not null").join(src.business.select("business_id").distinct(), "business_id")
+            .select("user_id", "business_id", "stars"))
+    rated = {r.business_id for r in seen.where("stars is not null").select("business_id").distinct().collect()}
+    reviewed = {}
+    for r in seen.collect():
+        reviewed.setdefault(r.user_id, set()).add(r.business_id)
+    got = {}
+    for r in recs.collect():
+        got.setdefault(r.user_id, []).append(r.business_id)
+    for user, businesses in reviewed.items():
+        new = got.get(user, [])
+        assert len(set(new)) == len(new) == min(10, len(rated - businesses))
+        assert set(new) <= rated - businesses
+
+
+def test_index_finds_the_largest_products(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    items, queries = rng.gamma(2.0, size=(3000, 8)).astype("float32"), rng.gamma(1.0, size=(200, 8)).astype("float32")
+    seen = {(q, int(i)) for q in range(200) for i in rng.choice(3000, 3000 if q == 0 else 5 * (q % 40), replace=False)}
+    seen -= {(0, 1), (0, 2)}  # two items are left for this query
+    # Small parts, so that cells are dealt to several tasks.
+    monkeypatch.setattr(products, "CELL_ITEMS", 40)
+    monkeypatch.setattr(products, "CELL_QUERIES", 30)
+    found = products.largest_products(
+        spark.createDataFrame([(q, v.tolist()) for q, v in enumerate(queries)], "query long, vector array<float>"),
+        spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(items)], "item long, vector array<float>"),
+        spark.createDataFrame(sorted(seen), "query long, item long"), 10)
+    got = {}
+    for r in found.collect():
+        got.setdefault(r.query, set()).add(r.item)
+    hits = total = 0
+    for q, vector in enumerate(queries):
+        order = [int(i) for i in np.argsort(-(items @ vector)) if (q, int(i)) not in seen][:10]
+        assert len(got[q]) == len(order) and not {(q, i) for i in got[q]} & seen
+        hits, total = hits + len(got[q] & set(order)), total + len(order)
+    assert hits >= 0.9 * total
 
 
 def test_topic_per_review(spark, odd):

@@ -98,3 +98,26 @@ def test_date_feed_keys_each_day_once(spark, feed, tmp_path):
     n = dim.count()
     assert n == src.where(F.col("date").isNotNull()).select(F.col("date").cast("date")).distinct().count()
     assert sorted(r[0] for r in dim.select("time_id").collect()) == list(range(1, n + 1))
+
+
+def test_hourly_counts_ignore_the_session_time_zone(spark, tmp_path):
+    late = "2024-03-01 00:00:00"  # arrives when the watermark is past it
+    batches = [[("b", "2024-03-31 02:10:00"), ("b", "2024-03-31 02:59:59"), ("b", "2024-03-31 03:00:00"), (None, "2024-03-31 03:00:00")],
+               [("b", "2024-03-31 02:30:00"), ("c", None)], [("b", late), ("c", "2024-03-31 03:30:00")]]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    folder = str(tmp_path / "in")
+    paths = jobs.StreamPaths(spark, "hours", folder, base=str(tmp_path / "out"))
+    # 02:10 doesn't exist in this zone on that day.
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+    try:
+        for i, rows in enumerate(batches):
+            part = spark.createDataFrame(rows, "business_id string, date string").withColumn("date", F.col("date").cast("timestamp_ntz"))
+            _arrive(part, folder, i)
+            table = jobs.run_windowed_counts(_stream(spark, folder, "review"), paths)
+        got = {(r.business_id, str(r.window_start), str(r.window_end)): r.reviews
+               for r in jobs.read_counts(spark, table, jobs.HOUR_SCHEMA).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    day = "2024-03-31 "
+    assert got == {("b", day + "02:00:00", day + "03:00:00"): 3, ("b", day + "03:00:00", day + "04:00:00"): 1,
+                   ("c", day + "03:00:00", day + "04:00:00"): 1}
