@@ -56,6 +56,21 @@ SENTENCES = (
     ("gpl-hope", "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY"),
     ("mpl2-notice", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
     ("unlicense", "This is free and unencumbered software released into the public domain"),
+    ("cc0-waiver", "To the extent possible under law, the person who associated CC0 with this work has waived all copyright "
+                   "and related or neighboring rights to this work"),
+    ("epl2-notice", "This program and the accompanying materials are made available under the terms of the Eclipse Public "
+                    "License 2.0 which is available at https://www.eclipse.org/legal/epl-2.0/"),
+    ("epl2-notice", "This program and the accompanying materials are made available under the terms of the Eclipse Public "
+                    "License 2.0 which is available at http://www.eclipse.org/legal/epl-2.0"),
+    ("zlib-as-is", "This software is provided 'as-is', without any express or implied warranty"),
+    ("zlib-grant", "Permission is granted to anyone to use this software for any purpose, including commercial applications, "
+                   "and to alter it and redistribute it freely, subject to the following restrictions"),
+    ("boost-notice", "Distributed under the Boost Software License, Version 1.0"),
+    ("boost-grant", "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the "
+                    "software and accompanying documentation covered by this license (the \"Software\") to use, reproduce, "
+                    "display, distribute, execute, and transmit the Software, and to prepare derivative works of the "
+                    "Software, and to permit third-parties to whom the Software is furnished to do so, all subject to the "
+                    "following"),
 )
 
 #: Sentences of full licence texts: their titles and openings.
@@ -73,8 +88,22 @@ FULL_TEXTS = (
     ("mpl2-opening", "means each individual or legal entity that creates, contributes to the creation of, or owns Covered Software"),
     ("mpl2-opening", "\"Contributor\" means each individual or legal entity that creates, contributes to the creation of, or "
                      "owns Covered Software"),
+    ("epl2-title", "Eclipse Public License - v 2.0"),
+    ("boost-title", "Boost Software License - Version 1.0 - August 17th, 2003"),
+    ("artistic2-title", "The Artistic License 2.0"),
+    ("cc0-title", "CC0 1.0 Universal"),
 )
 
+#: Licences that source files name by their SPDX identifiers.
+MARKED = (
+    "0BSD", "AGPL-3.0", "AGPL-3.0-only", "AGPL-3.0-or-later", "Apache-2.0", "Artistic-2.0", "BSD-2-Clause", "BSD-3-Clause",
+    "BSL-1.0", "CC-BY-3.0", "CC-BY-4.0", "CC-BY-NC-4.0", "CC-BY-SA-3.0", "CC-BY-SA-4.0", "CC0-1.0", "EPL-1.0", "EPL-2.0",
+    "GPL-2.0", "GPL-2.0-only", "GPL-2.0-or-later", "GPL-3.0", "GPL-3.0-only", "GPL-3.0-or-later", "ISC", "LGPL-2.1",
+    "LGPL-2.1-only", "LGPL-2.1-or-later", "LGPL-3.0", "LGPL-3.0-only", "LGPL-3.0-or-later", "MIT", "MIT-0", "MPL-2.0",
+    "Unlicense", "Zlib",
+)
+MARKER_SENTENCES = tuple((f"spdx-{name.lower()}", f"SPDX-License-Identifier {name}") for name in MARKED)
+
 #: Notices of the GNU licences: identifier, licence, its name and version.
 GNU = (
     ("gpl-free", "GPL-3.0-or-later", "General Public License", "3"),
@@ -123,14 +152,30 @@ RULES = (
     ("LGPL-2.1", "lgpl2-title"),
     ("LGPL-3.0", "lgpl3-title"),
     ("AGPL-3.0", "agpl3-title"),
+    ("CC0-1.0", "cc0-title"),
+    ("CC0-1.0", "cc0-waiver"),
+    ("EPL-2.0", "epl2-title"),
+    ("EPL-2.0", "epl2-notice"),
+    ("Zlib", "zlib-as-is? zlib-grant"),
+    ("BSL-1.0", "boost-title? boost-grant as-is?"),
+    ("BSL-1.0", "boost-title"),
+    ("BSL-1.0", "boost-notice"),
+    ("Artistic-2.0", "artistic2-title"),
+    *((name, f"spdx-{name.lower()}") for name in MARKED),
 )
 
 #: Every known sentence holds one of these words, so texts without them need no closer look.
-HINTS = r"(?i)licen[cs]e|permission|copyright|redistribution|warranty|unencumbered|covered"
+HINTS = r"(?i)licen[cs]e|permission|copyright|redistribution|warranty|unencumbered|covered|cc0"
 #: Where sentences end: at a stop, colon or semicolon before white space, and at lines without a letter or digit.
 END = r"(?<=[.!?:;])\s+|\n[^A-Za-z0-9\n]*\n"
 #: A line that names the holder of the rights; it often has no stop.
 HOLDER = r"(?im)^([^a-z0-9\n]*(?:copyright|\(c\)|©)[ \t]+(?:\(c\)|©|[0-9]{4})[^\n]*)$"
+#: What marks a licence in a source file, and what stands between several: each one becomes a sentence.
+MARKER = r"(?i)SPDX-License-Identifier:[ \t]*\(?"
+NEXT_MARKED = r"[ )]+(?:OR|AND)[ (]+(?<=SPDX-License-Identifier [^\n]{1,200})"
+ONE_MARKED = "\n\nSPDX-License-Identifier "
+#: An exception to a marked licence, and what closes the comment around it.
+AFTER_MARKED = r"(SPDX-License-Identifier [A-Za-z0-9.+-]+)[^\n]*"
 #: The BSD clause on names, for any holder; a stop in the holder's name cuts it in two.
 NAMES = (r"^(neither the names? of .*)?nor the names of .*contributors may be used to endorse or promote products derived from "
          r"this software without specific prior written permission$")
@@ -146,7 +191,7 @@ def _plain(sentence: str) -> str:
 def _known() -> tuple[dict[str, str], dict[str, str]]:
     """Identifiers of normalised pieces of the sentences, and sequences of them that make up a sentence."""
     cut = [(name, [_plain(piece) for piece in re.split(END, text)])
-           for name, text in SENTENCES + FULL_TEXTS + GNU_SENTENCES + COMMONS_SENTENCES]
+           for name, text in SENTENCES + FULL_TEXTS + MARKER_SENTENCES + GNU_SENTENCES + COMMONS_SENTENCES]
     pieces = {parts[0]: name for name, parts in cut if len(parts) == 1}
     sequences = {}
     for name, parts in cut:
@@ -177,6 +222,9 @@ def identifiers(text: Column) -> Column:
     can span lines, as notices in source code do; where one doesn't turn out to
     be known as a whole, its lines are looked up one by one.
     """
+    marked = F.regexp_replace(text, MARKER, ONE_MARKED)
+    marked = F.regexp_replace(F.regexp_replace(marked, NEXT_MARKED, ONE_MARKED), AFTER_MARKED, "$1\n\n")
+    text = F.when(text.rlike(MARKER), marked).otherwise(text)
     sentences = F.split(F.regexp_replace(text, HOLDER, "\n$1\n\n"), END)
 
     def known(sentence: Column) -> Column:

@@ -11,7 +11,7 @@ without a slash is its own owner.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.llm.tables import lookup_side, packed, table, text_of
@@ -26,33 +26,48 @@ KINDS = (
 )
 BASE = ("assign", "access", "hex")
 
-_FOUND = "array<struct<start:int,kind:int,end:int,value:string>>"
 
+def _matches(text: Column, number: int) -> Column:
+    """Matches of one kind, leftmost first and without overlap: what lies before each, its size and its hashed value.
 
-def _candidates(text: Column, number: int) -> Column:
-    """Matches of one kind, leftmost first and without overlap, as places in ``text`` and hashed values.
-
-    The text between the matches has the matches' places: a match starts where
-    the pieces and matches before it end.
+    The last entry, or the only one of a text without matches, has no size.
+    Matches that are too short or lack something have no value.
     """
     _, pattern, group, least, needs = KINDS[number]
-    values = F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
     parts = F.arrays_zip(F.transform(F.split(text, pattern), F.length).alias("gap"),
                          F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.length).alias("size"),
-                         values.alias("value"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(_FOUND).alias("found"))
+                         F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("value"))
 
-    def step(state: Column, part: Column) -> Column:
-        begin = state["at"] + part["gap"]
-        end = begin + F.coalesce(part["size"], F.lit(0))
+    def entry(part: Column) -> Column:
         fits = F.length(part["value"]) >= least
         for need in needs:
             fits = fits & part["value"].rlike(need)
-        one = F.array(F.struct(begin.alias("start"), F.lit(number).alias("kind"), end.alias("end"),
-                               F.sha2(part["value"], 256).alias("value"))).cast(_FOUND)
-        return F.struct(end.alias("at"), F.when(fits, F.concat(state["found"], one)).otherwise(state["found"]).alias("found"))
+        return F.struct(F.lit(number).alias("kind"), part["gap"].alias("gap"), part["size"].alias("size"),
+                        F.when(fits, F.sha2(part["value"], 256)).alias("value"))
+
+    none = F.array().cast("array<struct<kind:int,gap:int,size:int,value:string>>")
+    return F.when(text.rlike(pattern), F.transform(parts, entry)).otherwise(none)
+
+
+def _placed(matches: DataFrame) -> DataFrame:
+    """Matches with a value, with their places: a match starts where the gaps and matches before it end."""
+    before = Window.partitionBy("row_number", "kind").orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
+    end = F.sum(F.col("gap") + F.col("size")).over(before).cast("int")
+    return matches.withColumn("end", end).withColumn("start", F.col("end") - F.col("size")).where("value is not null")
 
-    return F.when(text.rlike(pattern), F.aggregate(parts, start, step, lambda s: s["found"])).otherwise(F.array().cast(_FOUND))
+
+def _meets_base(spans: DataFrame) -> DataFrame:
+    """``spans`` with ``meets``: whether a base span of the same row shares a character with the span.
+
+    One walk forwards knows how far the base spans so far reach, one backwards where the next one starts.
+    """
+    is_base = F.col("kind") < len(BASE)
+    so_far = Window.partitionBy("row_number").rowsBetween(Window.unboundedPreceding, 0)
+    reach = F.max(F.when(is_base, F.col("end"))).over(so_far.orderBy("start", "kind"))
+    following = F.min(F.when(is_base, F.col("start"))).over(so_far.orderBy(F.desc("start"), F.desc("kind")))
+    return (spans.withColumn("reach", reach).withColumn("following", following)
+            .withColumn("meets", F.coalesce(F.col("reach") > F.col("start"), F.lit(False))
+                        | F.coalesce(F.col("following") < F.col("end"), F.lit(False))))
 
 
 def _listed(spans: Column) -> Column:
@@ -69,30 +84,29 @@ def find_secrets(docs: DataFrame, repository: str = "source", max_owners: int =
     in ``KINDS``), the hash of its value, and ``copied``: whether the value
     occurs under more than ``max_owners`` owners. NULL text has no spans; rows
     without a repository count under one unnamed owner. Repeated rows are
-    reported each, but add nothing to the counts of their repository.
+    reported each, but add nothing to the counts of their repository. The work
+    grows in proportion to a text's length, however many matches it has.
     """
     text = text_of("row.text")
     rows = packed(docs).select(
-        "row.doc_id", F.coalesce(F.col(f"row.{repository}").cast("string"), F.lit("")).alias("repository"), text.alias("text"))
-    for number in range(len(KINDS)):
-        rows = rows.withColumn(f"found{number}", _candidates(F.col("text"), number))
-    found = F.array_sort(F.concat(*[F.col(f"found{number}") for number in range(len(KINDS))]))
-    rows = saved(rows.select("doc_id", "repository", found.alias("found"), F.monotonically_increasing_id().alias("row_number")))
-    single = rows.where("size(found) > 0").select("doc_id", "repository", "row_number", F.explode("found").alias("span"))
-    spread = (single.groupBy(F.col("span.value").alias("value"), "repository").agg(F.count(F.lit(1)).alias("n"))
+        "row.doc_id", F.coalesce(F.col(f"row.{repository}").cast("string"), F.lit("")).alias("repository"),
+        F.concat(*[_matches(text, number) for number in range(len(KINDS))]).alias("matches"))
+    rows = saved(rows.withColumn("row_number", F.monotonically_increasing_id()))
+    has_value = F.exists("matches", lambda match: match["value"].isNotNull())
+    matches = (rows.where(has_value).select("doc_id", "repository", "row_number", F.posexplode("matches").alias("position", "match"))
+               .select("doc_id", "repository", "row_number", "position", "match.*").where("size is not null"))
+    spread = (matches.where("value is not null").groupBy("value", "repository").agg(F.count(F.lit(1)).alias("n"))
               .groupBy("value").agg(F.count(F.lit(1)).alias("repositories"),
                                     F.count_distinct(F.substring_index("repository", "/", 1)).alias("owners")))
-    copied = lookup_side(spread.where(F.col("owners") > max_owners).select("value"))
-    judged = single.join(copied, F.col("span.value") == copied["value"], "left").select(
-        "row_number", "doc_id", F.struct("span.start", "span.kind", "span.end", "span.value",
-                                         copied["value"].isNotNull().alias("copied")).alias("span"))
-    spans = F.array_sort(F.collect_list("span"))
-    base = len(BASE)
-    kept = F.filter(F.col("spans"), lambda s: (s["kind"] < base) | (~s["copied"] & ~F.exists(
-        F.col("spans"), lambda o: (o["kind"] < base) & (o["start"] < s["end"]) & (s["start"] < o["end"]))))
-    with_spans = judged.groupBy("row_number", "doc_id").agg(spans.alias("spans")).select("doc_id", kept.alias("spans"))
+    copied = lookup_side(spread.where(F.col("owners") > max_owners).select("value", F.lit(True).alias("copied")))
+    # One shuffle by row serves both walks and the grouping.
+    spans = _meets_base(_placed(matches.drop("repository").repartition("row_number")))
+    judged = spans.join(copied, "value", "left").withColumn("copied", F.coalesce("copied", F.lit(False)))
+    kept = F.when((F.col("kind") < len(BASE)) | ~(F.col("copied") | F.col("meets")),
+                  F.struct("start", "kind", "end", "value", "copied"))
+    with_spans = judged.groupBy("row_number", "doc_id").agg(F.array_sort(F.collect_list(kept)).alias("spans")).select("doc_id", "spans")
     none = F.array().cast(with_spans.schema["spans"].dataType)
-    return with_spans.unionByName(rows.where("size(found) = 0").select("doc_id", none.alias("spans")))
+    return with_spans.unionByName(rows.where(~has_value).select("doc_id", none.alias("spans")))
 
 
 def document_secrets(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -213,7 +213,7 @@ def test_licences(spark, nothing):
 
 
 def test_known_sentences_hold_a_hint():
-    assert all(re.search(licences.HINTS, text) for name, text in licences.SENTENCES + licences.FULL_TEXTS + licences.GNU_SENTENCES + licences.COMMONS_SENTENCES)
+    assert all(re.search(licences.HINTS, text) for name, text in licences.SENTENCES + licences.FULL_TEXTS + licences.MARKER_SENTENCES + licences.GNU_SENTENCES + licences.COMMONS_SENTENCES)
 
 
 def test_licences_of_standard_texts(spark):
