@@ -40,14 +40,9 @@ def word_count(text: Column) -> Column:
     """Number of maximal runs of non-white-space characters; 0 for blank text.
 
     White space is space, tab, line feed, vertical tab, form feed and carriage
-    return. Counted with a regex replacement rather than a split, so no array is
-    built per row.
+    return.
     """
-    blanks = r"[ \t\n\x0B\f\r]"
-    squeezed = F.regexp_replace(text, f"{blanks}+", " ")
-    trimmed = F.regexp_replace(squeezed, "^ | $", "")
-    spaces = F.length(trimmed) - F.length(F.regexp_replace(trimmed, " ", ""))
-    return F.when(text.isNull(), F.lit(None)).when(F.length(trimmed) == 0, F.lit(0)).otherwise(spaces + 1)
+    return F.regexp_count(text, F.lit(r"[^ \t\n\x0B\f\r]+"))
 
 
 def letter_terms(text: Column, min_length: int = 3) -> Column:

@@ -1,0 +1,21 @@
+"""Distinct rows of tables with long texts."""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from starmart.operators.lookups import checked_broadcast
+from starmart.session import saved
+
+
+def distinct_texts(df: DataFrame, keys: list[str], text: str = "text") -> DataFrame:
+    """Distinct ``keys`` and ``text``, NULLs equal. Only texts whose keys come more than once are shuffled."""
+    rows = df.select(*keys, text)
+    repeated = saved(rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+                     .select(*[F.col(key).alias(f"_{key}") for key in keys]))
+    repeated = checked_broadcast(repeated)
+    same = reduce(lambda a, b: a & b, [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys])
+    return rows.join(repeated, same, "left_anti").unionByName(rows.join(repeated, same, "left_semi").distinct())

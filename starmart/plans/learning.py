@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from starmart.operators.keys import dense_keys
 from starmart.operators.lookups import checked_broadcast
 from starmart.operators.products import largest_products
+from starmart.operators.texts import distinct_texts
 from starmart.operators.topk import top_k_per_group
 from starmart.session import saved
 from starmart.sources import load_sources
@@ -28,8 +29,7 @@ SEED = 7
 def star_examples(review: DataFrame) -> DataFrame:
     """Distinct (review_id, text, stars) with text and rating; a review id starting
     with a digit marks a held-out test example."""
-    ex = (review.where(F.col("text").isNotNull() & F.col("stars").isNotNull())
-          .select("review_id", "text", "stars").distinct())
+    ex = distinct_texts(review.where(F.col("text").isNotNull() & F.col("stars").isNotNull()), ["review_id", "stars"])
     return ex.withColumn("is_test", F.col("review_id").rlike("^[0-9]"))
 
 
@@ -138,7 +138,7 @@ def _theme_terms(themed: DataFrame) -> DataFrame:
 def topic_clusters(review: DataFrame, k: int = TOPICS, max_iter: int = 15) -> DataFrame:
     """LDA themes over distinct review texts: each review's dominant theme and
     the words that stand out in it. A text without words has no theme (NULL)."""
-    texts = review.where(F.col("text").isNotNull()).select("review_id", "business_id", "text").distinct()
+    texts = distinct_texts(review.where(F.col("text").isNotNull()), ["review_id", "business_id"])
     tokens = RegexTokenizer(inputCol="text", outputCol="raw_words", pattern=r"\p{L}{3,}", gaps=False,
                             toLowercase=True)
     stop = StopWordsRemover(inputCol="raw_words", outputCol="words")

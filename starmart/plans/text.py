@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions import letter_terms, word_count
 from starmart.operators.measures import distinct_reviews
+from starmart.operators.texts import distinct_texts
 from starmart.operators.topk import lower_median_from_histogram, top_k_per_group
 from starmart.plans.star import StarSchema
 from starmart.plans.warehouse import BRIDGE_CTE
@@ -46,7 +47,7 @@ FROM b GROUP BY stars"""
 
 def _term_counts_per_business(review: DataFrame) -> DataFrame:
     """Term occurrences per (business, term) over distinct (review, business, text)."""
-    base = review.where(F.col("text").isNotNull()).select("review_id", "business_id", "text").distinct()
+    base = distinct_texts(review.where(F.col("text").isNotNull()), ["review_id", "business_id"])
     terms = base.select("business_id", F.explode(letter_terms(F.col("text"))).alias("term"))
     return terms.groupBy("business_id", "term").agg(F.count(F.lit(1)).alias("n"))
 
