@@ -26,11 +26,13 @@ WHOLE = -1
 def _lines(docs: DataFrame) -> DataFrame:
     """Every line with a word in it: ``place`` sorts as the documents do, ``line`` is a hash, ``size`` its words."""
     # Other white space becomes single spaces in the whole text at once, which spares a search in every line.
-    plain = text_of("row.text")
+    # Each step is a column of its own, or Spark would repeat it wherever the next one names it.
+    spaced = text_of("row.text")
     for sign in "\t\x0b\x0c\r":
-        plain = F.replace(plain, F.lit(sign), F.lit(" "))
-    plain = F.when(plain.contains("  "), F.regexp_replace(plain, " {2,}", " ")).otherwise(plain)
-    lines = packed(docs).select("row.doc_id", F.posexplode(F.split(plain, "\n")).alias("number", "text"))
+        spaced = F.replace(spaced, F.lit(sign), F.lit(" "))
+    plain = F.when(F.col("spaced").contains("  "), F.regexp_replace("spaced", " {2,}", " ")).otherwise(F.col("spaced"))
+    texts = packed(docs).select("row.doc_id", spaced.alias("spaced")).select("doc_id", plain.alias("plain"))
+    lines = texts.select("doc_id", F.posexplode(F.split("plain", "\n")).alias("number", "text"))
     lines = lines.withColumn("text", F.trim("text")).where("text != ''")
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.col("number").alias("line_number"))
     size = F.octet_length("text") - F.octet_length(F.replace("text", F.lit(" "))) + 1
@@ -74,7 +76,7 @@ def _one_edit_apart(a: Column, b: Column) -> Column:
 
 def _near(lines: DataFrame, halves: DataFrame, near_words: int) -> DataFrame:
     """``line`` and the place of the earliest other line within one edit, if that comes first."""
-    half = halves.select("line", F.explode("halves.key").alias("half"))
+    half = halves.select("line", F.explode("halves").alias("half"))
     common = KeyFilter(half.groupBy("half").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("half"))
     some = common.mark(half, F.col("half"), "common").where("common").select("line").distinct()
     # Lines one word shorter can still be the earlier line.
@@ -93,9 +95,10 @@ def _near(lines: DataFrame, halves: DataFrame, near_words: int) -> DataFrame:
     best = F.array_min(F.transform(fits, lambda f: f["first"]))
     pairs = (met.select("line", "place", best.alias("best")).where("best.place < place")
              .groupBy("line").agg(F.min("best").alias("best")).select("line", "best.place", F.col("best.line").alias("other")))
-    words = texts.select("line", F.split("text", " ").alias("words"))
-    return (pairs.join(words, "line").join(words.toDF("other", "other_words"), "other")
-            .where(_one_edit_apart(F.col("words"), F.col("other_words"))).select("line", "other", F.col("place").alias("near")))
+    known = texts.select("line", "text")
+    return (pairs.join(known, "line").join(known.toDF("other", "other_text"), "other")
+            .where(_one_edit_apart(F.split("text", " "), F.split("other_text", " ")))
+            .select("line", "other", F.col("place").alias("near")))
 
 
 def _that_stay(near: DataFrame) -> DataFrame:
@@ -122,7 +125,7 @@ def repeated_lines(docs: DataFrame, near_words: int = NEAR_WORDS) -> DataFrame:
     have no lines. The time for one line grows with the square of its words.
     """
     lines = _lines(docs)
-    halves = F.when(F.col("size") >= near_words - 1, _halves(F.col("text"), F.col("size")))
+    halves = F.when(F.col("size") >= near_words - 1, _halves(F.col("text"), F.col("size"))["key"])
     outlines = saved(lines.select("place", "line", halves.alias("halves")))
     distinct = saved(outlines.groupBy("line").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n"),
                                                   F.first("halves").alias("halves")))
