@@ -19,6 +19,7 @@ from starmart.sources import load_table
 
 NEAR_KM = 0.1
 EDITS = 2
+SPOT = ["name", "latitude", "longitude"]
 
 
 def compared_name(name: Column) -> Column:
@@ -50,32 +51,38 @@ def _possible_pieces(name: Column) -> Column:
     return F.array_distinct(F.flatten(F.transform(F.filter(shifts, lambda more: size + more > 0), of_length)))
 
 
+def _near_namesakes(spots: DataFrame) -> DataFrame:
+    """Pairs of spots within the distance and the edits: ``SPOT`` of the lesser one and ``other_name, lat, lon``."""
+    # A listing has far fewer pieces of its own than possible ones, so its own are copied to the cubes around it.
+    area = F.xxhash64("_cx", "_cy", "_cz", "piece").alias("area")
+    here = with_neighbour_cubes(spots, "latitude", "longitude", NEAR_KM).withColumn("piece", F.explode(_own_pieces(F.col("name"))))
+    other = spots.select(F.col("name").alias("other_name"), F.col("latitude").alias("lat"), F.col("longitude").alias("lon"))
+    near = with_cube(other, "lat", "lon", NEAR_KM).withColumn("piece", F.explode(_possible_pieces(F.col("other_name"))))
+    # Spark takes both sides for as small as the listings they were made from. The hint keeps them from being broadcast.
+    return (here.select(*SPOT, area).hint("merge").join(near.select("other_name", "lat", "lon", area), "area")
+            .where((F.levenshtein("name", "other_name", EDITS) >= 0)
+                   & (haversine_km(F.col("latitude"), F.col("longitude"), F.col("lat"), F.col("lon")) <= NEAR_KM))
+            .where(F.struct(*SPOT) < F.struct("other_name", "lat", "lon"))
+            .select(*SPOT, "other_name", "lat", "lon").distinct())
+
+
 def duplicate_places(snapshots: DataFrame) -> DataFrame:
     """``business_id, place_id, listings`` of every listing that is alike to another, directly or through others.
 
     Rows without a name or position are ignored.
     """
-    spot = ["name", "latitude", "longitude"]
     rows = (snapshots.where("name is not null and latitude is not null and longitude is not null")
             .select("business_id", "snapshot_date", compared_name(F.col("name")).alias("name"), "latitude", "longitude")
             .where("name != ''").distinct())
     # Listings of one name at one spot hang on the first of them, which stands for all in the search.
-    first = saved(rows.groupBy(*spot, "snapshot_date").agg(F.min("business_id").alias("first")))
-    equal = rows.join(first, [*spot, "snapshot_date"]).where("business_id != first").select(F.col("business_id").alias("a"), F.col("first").alias("b"))
-    spots = saved(first.groupBy(*spot).agg(F.collect_list(F.struct("snapshot_date", "first")).alias("seen")))
+    first = saved(rows.groupBy(*SPOT, "snapshot_date").agg(F.min("business_id").alias("first")))
+    equal = rows.join(first, [*SPOT, "snapshot_date"]).where("business_id != first").select(F.col("business_id").alias("a"), F.col("first").alias("b"))
+    spots = saved(first.groupBy(*SPOT).agg(F.collect_list(F.struct("snapshot_date", "first")).alias("seen")))
 
-    cube = ["_cx", "_cy", "_cz", "piece"]
-    here = with_cube(spots.withColumn("piece", F.explode(_own_pieces(F.col("name")))), "latitude", "longitude", NEAR_KM)
-    other = spots.select(F.col("name").alias("other_name"), F.col("latitude").alias("lat"), F.col("longitude").alias("lon"))
-    near = with_neighbour_cubes(other, "lat", "lon", NEAR_KM).withColumn("piece", F.explode(_possible_pieces(F.col("other_name"))))
-    pairs = (here.select(*spot, *cube).join(near, cube)
-             .where((F.levenshtein("name", "other_name", EDITS) >= 0)
-                    & (haversine_km(F.col("latitude"), F.col("longitude"), F.col("lat"), F.col("lon")) <= NEAR_KM))
-             .where(F.struct(*spot) < F.struct("other_name", "lat", "lon"))
-             .select(*spot, "other_name", "lat", "lon").distinct())
+    pairs = _near_namesakes(spots.select(*SPOT))
     there = spots.select(F.col("name").alias("other_name"), F.col("latitude").alias("lat"), F.col("longitude").alias("lon"),
                          F.col("seen").alias("other_seen"))
-    both = (pairs.join(spots.select(*spot, "seen"), spot).join(there, ["other_name", "lat", "lon"])
+    both = (pairs.join(spots.select(*SPOT, "seen"), SPOT).join(there, ["other_name", "lat", "lon"])
             .select(F.explode("seen").alias("x"), "other_seen").select("x", F.explode("other_seen").alias("y"))
             .where("x.snapshot_date = y.snapshot_date").select(F.col("x.first").alias("a"), F.col("y.first").alias("b")))
     places = saved(connected_components(equal.unionByName(both)))

@@ -33,3 +33,12 @@ def test_names_meet_within_two_edits(spark):
         "*", "date'2024-03-31' as snapshot_date")
     got = {r.business_id.split("/")[0] for r in places.duplicate_places(seen).collect()}
     assert got == {str(n) for n, (a, b) in enumerate(pairs) if _edits(names[a], names[b]) <= 2}
+
+
+def test_pieces_of_names_are_never_broadcast(spark):
+    """A small table of listings makes very many pieces, which don't fit into one process."""
+    spots = spark.createDataFrame([("cafe", 1.0, 2.0), ("caffe", 1.0, 2.0), ("bar", 1.0, 2.0)], "name string, latitude double, longitude double")
+    pairs = places._near_namesakes(spots)
+    assert [tuple(r) for r in pairs.collect()] == [("cafe", 1.0, 2.0, "caffe", 1.0, 2.0)]
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
