@@ -12,12 +12,8 @@ Two jobs build on the sessions: ``screening`` holds back what was written in the
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from starmart.operators.graph import connected_components
 from starmart.session import saved
@@ -25,95 +21,84 @@ from starmart.sources import load_table, read_stream_table
 from starmart.sources.schemas import SUBMISSION
 from starmart.streaming.jobs import StreamPaths, finish
 
-HOUR = 3_600_000_000
+HOUR = "INTERVAL 1 HOUR"
 #: Submissions that arrive later than a day after they were written never count.
-LATEST = 24 * HOUR
+LATEST = "INTERVAL 24 HOURS"
 BURST = 5
 #: How far submissions may arrive out of order. The state holds the times of so many days.
 DISORDER = "100 days"
 
-EPOCH = "TIMESTAMP_NTZ'1970-01-01'"
 ENTRY = ["submission_id", "user_id", "written_at"]
-FOUND = "user_id string, version long, final boolean, first long, last long, submissions long, peak long"
+STATE = "submission_id long, user_id string, written_at timestamp_ntz, session long, last timestamp_ntz, peak long, final boolean"
+CLOCK = "latest timestamp_ntz"
+FOUND = "user_id string, final boolean, session_start timestamp_ntz, session_end timestamp_ntz, submissions long, peak long, batch long"
 
 
 def timely(submissions: DataFrame) -> DataFrame:
     """Submissions that arrived within a day of their writing, by clocks that don't run ahead."""
-    age = F.expr("timestampdiff(MICROSECOND, written_at, arrived_at)")
-    return submissions.where((age >= 0) & (age <= LATEST)).dropna(subset=ENTRY)
-
-
-def _sessions(entries: list[tuple[int, int]]) -> list[list[tuple[int, int]]]:
-    found: list[list[tuple[int, int]]] = []
-    for entry in entries:
-        if found and entry[0] - found[-1][-1][0] < HOUR:
-            found[-1].append(entry)
-        else:
-            found.append([entry])
-    return found
-
-
-def _peak(session: list[tuple[int, int]]) -> int:
-    """The most entries that lie within less than an hour."""
-    most = first = 0
-    for last, (time, _) in enumerate(session):
-        while time - session[first][0] >= HOUR:
-            first += 1
-        most = max(most, last - first + 1)
-    return most
+    written, arrived = F.col("written_at"), F.col("arrived_at")
+    return submissions.where((written <= arrived) & (arrived <= written + F.expr(LATEST))).dropna(subset=ENTRY)
 
 
-def _track(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Add a user's new submissions to the state and report the user's bursts.
+def with_sessions(entries: DataFrame) -> DataFrame:
+    """Distinct ``entries`` with their user's ``session``, its ``last`` time and its ``peak``.
 
-    Of the bursts that aren't final, those of a user's highest ``version`` hold; if
-    there are none left, a row without times says so.
+    Every entry counts for an hour from its writing, so the running count says how many
+    lie within less than an hour up to each. One that counts alone begins a session.
     """
-    version, open_before, times, ids = state.get if state.exists else (0, False, [], [])
-    entries = set(zip(times, ids, strict=True))
-    for batch in batches:
-        entries.update(zip(batch["written"].tolist(), batch["submission_id"].tolist(), strict=True))
-    settled = state.getCurrentWatermarkMs() * 1000 - LATEST - HOUR
-    rows, waiting = [], []
-    for session in _sessions(sorted(entries)):
-        final = session[-1][0] <= settled
-        if (peak := _peak(session)) >= BURST:
-            rows.append((key[0], version + 1, final, session[0][0], session[-1][0], len(session), peak))
-        if not final:
-            waiting.extend(session)
-    open_now = any(not row[2] for row in rows)
-    if open_before and not open_now:
-        rows.append((key[0], version + 1, False, None, None, None, None))
-    if waiting:
-        state.update((version + 1, open_now, [time for time, _ in waiting], [number for _, number in waiting]))
-        state.setTimeoutTimestamp((waiting[-1][0] + LATEST + HOUR) // 1000 + 1)
-    elif state.exists:
-        state.remove()
-    yield pd.DataFrame(rows, columns=["user_id", "version", "final", "first", "last", "submissions", "peak"]).astype(
-        {name: "Int64" for name in ("first", "last", "submissions", "peak")})
+    spans = F.array(F.struct(F.col("written_at").alias("at"), F.lit(1).alias("change")),
+                    F.struct((F.col("written_at") + F.expr(HOUR)).alias("at"), F.lit(-1).alias("change")))
+    so_far = Window.partitionBy("user_id").orderBy("at", "change").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    session = Window.partitionBy("user_id", "session")
+    return (entries.select(*ENTRY).repartition("user_id").distinct().select(*ENTRY, F.inline(spans))
+            .withColumn("near", F.sum("change").over(so_far))
+            .withColumn("session", F.count(F.when((F.col("change") == 1) & (F.col("near") == 1), 1)).over(so_far))
+            .where("change = 1")
+            .select(*ENTRY, "session", F.max("written_at").over(session).alias("last"), F.max("near").over(session).alias("peak")))
 
 
 def run_session_bursts(submissions: DataFrame, paths: StreamPaths, disorder: str = DISORDER) -> str:
-    """Read the stream as far as it goes now and write its bursts; a later run goes on from there."""
-    micros = f"timestampdiff(MICROSECOND, {EPOCH}, {{}})"
-    timed = timely(submissions).select("user_id", "submission_id", F.expr(micros.format("written_at")).alias("written"),
-                                       F.timestamp_micros(F.expr(micros.format("arrived_at"))).alias("arrival"))
-    found = timed.withWatermark("arrival", disorder).groupBy("user_id").applyInPandasWithState(
-        _track, FOUND, "version long, open boolean, times array<long>, ids array<long>", "append", GroupStateTimeout.EventTimeTimeout)
-    table = paths.table("bursts")
-    finish(found.writeStream.format("parquet").outputMode("append").option("path", table)
-           .option("checkpointLocation", paths.checkpoint).trigger(availableNow=True).start())
+    """Read the stream as far as it goes now and write its bursts; a later run goes on from there.
+
+    A batch reads the state that the one before it left, and replaces the state before
+    that. So a batch that is run again finds what it found at first.
+    """
+    spark, table = submissions.sparkSession, paths.table("bursts")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        now, before = (paths.table(f"state/{number % 2}") for number in (batch_id, batch_id - 1))
+        new = timely(batch)
+        clock = new.select(F.max("arrived_at").alias("latest"))
+        entries = new.select(*ENTRY)
+        if batch_id:
+            stored = spark.read.schema(CLOCK).parquet(f"{before}/clock")
+            clock = clock.unionByName(stored).select(F.max("latest").alias("latest"))
+            closed = F.broadcast(stored.select((F.col("latest") - F.expr(f"INTERVAL '{disorder}'")).alias("closed")))  # one row
+            entries = (new.join(closed, F.col("closed").isNull() | (F.col("arrived_at") > F.col("closed"))).select(*ENTRY)
+                       .unionByName(spark.read.schema(STATE).parquet(f"{before}/entries").where("not final").select(*ENTRY)))
+        clock.write.mode("overwrite").parquet(f"{now}/clock")
+        settled = F.broadcast(spark.read.schema(CLOCK).parquet(f"{now}/clock").select(
+            (F.col("latest") - F.expr(f"INTERVAL '{disorder}'") - F.expr(LATEST) - F.expr(HOUR)).alias("settled")))  # one row
+        (with_sessions(entries).crossJoin(settled).withColumn("final", F.col("last") <= F.col("settled")).drop("settled")
+         .write.mode("overwrite").parquet(f"{now}/entries"))
+        (spark.read.schema(STATE).parquet(f"{now}/entries").where(F.col("peak") >= BURST).groupBy("user_id", "session", "final")
+         .agg(F.min("written_at").alias("session_start"), F.max("written_at").alias("session_end"),
+              F.count(F.lit(1)).alias("submissions"), F.max("peak").alias("peak")).drop("session")
+         .write.mode("overwrite").parquet(f"{table}/batch={batch_id}"))
+
+    finish(submissions.writeStream.foreachBatch(write).option("checkpointLocation", paths.checkpoint).trigger(availableNow=True).start())
     return table
 
 
 def read_bursts(spark: SparkSession, table: str) -> DataFrame:
-    """``user_id, session_start, session_end, submissions, peak`` of all sessions with a burst so far."""
+    """``user_id, session_start, session_end, submissions, peak`` of all sessions with a burst so far.
+
+    Of the sessions that aren't final, those of the last batch hold. A burst never
+    disappears, so a batch without any had none to replace.
+    """
     found = spark.read.schema(FOUND).parquet(table)
-    latest = found.where("not final").groupBy("user_id").agg(F.max("version").alias("version"))
-    now = found.where("final").unionByName(found.where("not final and first is not null").join(latest, ["user_id", "version"], "left_semi"))
-    time = f"timestampadd(MICROSECOND, {{}}, {EPOCH})"
-    return now.select("user_id", F.expr(time.format("first")).alias("session_start"), F.expr(time.format("last")).alias("session_end"),
-                      "submissions", "peak")
+    last = found.agg(F.max("batch")).first()[0]
+    return found.where(F.col("final") | (F.col("batch") == F.lit(last))).select("user_id", "session_start", "session_end", "submissions", "peak")
 
 
 def in_bursts(submissions: DataFrame, bursts: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from starmart.session import stable_name, work_path
 from starmart.sources import SCHEMAS, read_stream_table
 
 # Bump when a job's state layout changes so old checkpoints are not reused.
-STATE_VERSION = "v3"
+STATE_VERSION = "v4"
 
 
 class StreamPaths:

@@ -61,6 +61,14 @@ def test_sessions_by_hand(spark, tmp_path):
     assert found == {"close": (0, 0, 5, 5)}
 
 
+def test_sessions_of_plain_entries(spark):
+    minutes = {"apart": [0, 60, 120], "chain": [0, 59, 118], "at once": [5, 5, 5, 64, 65]}
+    rows = [(i, user, "b", m) for user, own in minutes.items() for i, m in enumerate(own)]
+    found = bursts.with_sessions(made_up(spark, rows + rows)).groupBy("user_id", "session").agg({"*": "count", "peak": "max"}).collect()
+    assert Counter((r.user_id, r["count(1)"], r["max(peak)"]) for r in found) == {
+        ("apart", 1, 1): 3, ("chain", 3, 2): 1, ("at once", 5, 4): 1}
+
+
 def test_links_need_three_shared_businesses(spark):
     rated = [(u, b) for u, own in {"a": "wxyz", "b": "wxy", "c": "xyz", "d": "wx", "busy": "xyz0123456789"}.items() for b in own]
     df = spark.createDataFrame(rated, "user_id string, business_id string")
