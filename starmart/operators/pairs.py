@@ -1,12 +1,9 @@
-"""Counting item pairs that share a group member, without one task per group.
-
-A plain self-join on the group key sends every member of a group to one task,
-so a group holding a large share of the rows (a power reviewer, say) produces
-its whole quadratic pair set in one place. Here each group is cut into blocks of
-at most ``block_size`` items; block i is joined with block j (i <= j) of the
-same group, so a hot group's pairs are spread over many tasks, each producing at
-most ``block_size``^2 pairs, and pairs are counted with map-side partial
-aggregation before the shuffle.
+"""Counting item pairs that share a group member.
+
+A group of n items makes n^2 / 2 pairs, so pairs are never shuffled. The groups'
+lists of items travel instead: every pair is counted in the part of its lesser item,
+and a list goes once to each part that one of its items belongs to. There are as many
+parts as it takes to count each in memory, so a hot group's pairs are spread too.
 """
 
 from __future__ import annotations
@@ -14,28 +11,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_BLOCK = 512
+from starmart.operators.keys import dense_keys
+from starmart.session import saved
+
+#: Pairs that one task counts, on average.
+PART_PAIRS = 2_000_000
 
 
-def co_occurrence_counts(members: DataFrame, group_col: str, item_col: str,
-                         block_size: int = DEFAULT_BLOCK) -> DataFrame:
-    """(item_a, item_b, groups): distinct groups containing both, item_a < item_b.
+def co_occurrence_counts(members: DataFrame, group_col: str, item_col: str, least: int = 1, part_pairs: int = PART_PAIRS) -> DataFrame:
+    """(item_a, item_b, groups): distinct groups containing both, item_a < item_b, where these are ``least`` or more.
 
     ``members`` must hold distinct (group, item) rows without NULLs.
     """
-    sizes = members.groupBy(group_col).agg(F.count(F.lit(1)).alias("_size"))
-    blocks = F.greatest(F.lit(1), F.ceil(F.col("_size") / F.lit(block_size))).cast("int")
-    placed = (members.join(sizes.where(F.col("_size") >= 2), group_col)
-              .withColumn("_nb", blocks)
-              .withColumn("_blk", F.pmod(F.xxhash64(F.col(item_col)), F.col("_nb")).cast("int")))
-    left = placed.select(group_col, F.col(item_col).alias("item_a"),
-                         F.col("_blk").alias("_i"),
-                         F.explode(F.sequence(F.col("_blk"), F.col("_nb") - 1)).alias("_j"))
-    right = placed.select(group_col, F.col(item_col).alias("item_b"),
-                          F.col("_blk").alias("_j"),
-                          F.explode(F.sequence(F.lit(0), F.col("_blk"))).alias("_i"))
-    pairs = (left.join(right, [group_col, "_i", "_j"])
-             .where(F.col("item_a") != F.col("item_b"))
-             .where((F.col("_i") != F.col("_j")) | (F.col("item_a") < F.col("item_b")))
-             .select(F.least("item_a", "item_b").alias("item_a"), F.greatest("item_a", "item_b").alias("item_b")))
-    return pairs.groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("groups"))
+    members = saved(members.select(group_col, item_col))
+    # Numbers follow the order of the items.
+    numbers = saved(dense_keys(members, item_col, "_item").select(item_col, F.col("_item").cast("int").alias("_item")))
+    lists = saved(members.join(numbers, item_col).groupBy(group_col).agg(F.sort_array(F.collect_list("_item")).alias("items"))
+                  .where(F.size("items") > 1).select("items"))
+    size = F.size("items")
+    total = lists.agg(F.sum(size.cast("long") * (size - 1) / 2)).first()[0] or 0
+    parts = int(total // part_pairs) + members.sparkSession.sparkContext.defaultParallelism
+
+    sent = lists.select("items", F.explode(F.array_distinct(F.transform(F.slice("items", 1, size - 1), lambda item: item % parts))).alias("part"))
+    firsts = F.filter(F.sequence(F.lit(1), size - 1), lambda at: F.element_at("items", at) % parts == F.col("part"))
+    pairs = (sent.repartitionById(parts, F.col("part")).select("part", "items", F.explode(firsts).alias("at"))
+             .select("part", F.element_at("items", F.col("at")).alias("a"), F.explode(F.slice("items", F.col("at") + 1, size)).alias("b")))
+    # Saved, so that Spark knows how many there are before it joins them.
+    counts = saved(pairs.groupBy("part", "a", "b").agg(F.count(F.lit(1)).alias("groups")).where(F.col("groups") >= least).drop("part"))
+    return (counts.join(numbers.select(F.col(item_col).alias("item_a"), F.col("_item").alias("a")), "a")
+            .join(numbers.select(F.col(item_col).alias("item_b"), F.col("_item").alias("b")), "b").select("item_a", "item_b", "groups"))

@@ -44,8 +44,8 @@ def co_reviewed_business_pairs(spark: SparkSession, source_dir: str) -> DataFram
     # A business with fewer than three reviewers cannot be in a reported pair.
     wide = (edges.groupBy("business_id").agg(F.count(F.lit(1)).alias("n"))
             .where(F.col("n") >= MIN_COMMON_USERS).select("business_id"))
-    pairs = co_occurrence_counts(edges.join(wide, "business_id", "left_semi"), "user_id", "business_id")
-    return pairs.where(F.col("groups") >= MIN_COMMON_USERS).select(
+    pairs = co_occurrence_counts(edges.join(wide, "business_id", "left_semi"), "user_id", "business_id", least=MIN_COMMON_USERS)
+    return pairs.select(
         F.col("item_a").alias("business_a"), F.col("item_b").alias("business_b"),
         F.col("groups").alias("common_users"))
 
