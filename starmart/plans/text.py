@@ -44,11 +44,27 @@ SELECT stars, CAST(count(*) AS BIGINT) AS reviews, avg(w) AS mean_words,
 FROM b GROUP BY stars"""
 
 
-def _term_counts_per_business(review: DataFrame) -> DataFrame:
-    """Term occurrences per (business, term) over distinct (review, business, text)."""
-    base = review.where(F.col("text").isNotNull()).select("review_id", "business_id", "text").distinct()
-    terms = base.select("business_id", F.explode(letter_terms(F.col("text"))).alias("term"))
-    return terms.groupBy("business_id", "term").agg(F.count(F.lit(1)).alias("n"))
+#: Reviews of one business that are counted together, and reviews that one task counts on average.
+BUSY_REVIEWS = 10_000
+TASK_REVIEWS = 20_000
+
+
+def term_counts(review: DataFrame, busy_reviews: int = BUSY_REVIEWS) -> DataFrame:
+    """``business_id, term, n`` over the distinct (review, business, text) with a text.
+
+    Each text is sent once, to the task that counts its business, so single terms
+    aren't shuffled. More reviews make more tasks, not larger ones. A business with more than ``busy_reviews`` reviews is counted in
+    several shares, and then has several rows for a term.
+    """
+    texts = review.where("text is not null").select("review_id", "business_id", "text")
+    shares = F.ceil(F.count(F.lit(1)) / F.lit(busy_reviews)).cast("int")
+    # At most one row for every ``busy_reviews`` reviews.
+    busy = review.groupBy("business_id").agg(shares.alias("shares")).where("shares > 1")
+    share = F.pmod(F.xxhash64("review_id"), F.coalesce("shares", F.lit(1))).alias("share")
+    once = (texts.join(F.broadcast(busy), "business_id", "left").select("review_id", "business_id", "text", share)
+            .repartition(1 + review.count() // TASK_REVIEWS, "business_id", "share").distinct())
+    terms = once.select("business_id", "share", F.explode(letter_terms(F.col("text"))).alias("term"))
+    return terms.groupBy("business_id", "share", "term").agg(F.count(F.lit(1)).alias("n")).drop("share")
 
 
 def category_top_terms(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -58,7 +74,7 @@ def category_top_terms(spark: SparkSession, source_dir: str) -> DataFrame:
     join multiplies one row per (business, term), not every occurrence.
     """
     star = StarSchema.from_dir(spark, source_dir)
-    per_business = _term_counts_per_business(star.sources.review)
+    per_business = term_counts(star.sources.review)
     per_category = (per_business.join(star.bridge_category, "business_id")
                     .groupBy("category_business", "term").agg(F.sum("n").cast("long").alias("occurrences")))
     top = top_k_per_group(per_category, ["category_business"],
