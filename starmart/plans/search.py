@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions import letter_terms
-from starmart.plans.text import TERMS_SQL
+from starmart.plans.text import TERMS_SQL, term_counts
 from starmart.session import saved, work_path
 from starmart.sources import load_table
 
@@ -28,10 +28,8 @@ def search_index(review: DataFrame) -> DataFrame:
     Repeated reviews count once, differing versions of one each. Reviews without
     text, id or business are left out, and so are businesses without a term.
     """
-    texts = (review.where("review_id is not null and business_id is not null and text is not null")
-             .select("review_id", "business_id", "text").distinct())
-    counts = saved(texts.select("business_id", F.explode(letter_terms(F.col("text"))).alias("term"))
-                   .groupBy("term", "business_id").agg(F.count(F.lit(1)).alias("occurrences")))
+    counts = saved(term_counts(review.where("review_id is not null and business_id is not null"))
+                   .groupBy("term", "business_id").agg(F.sum("n").alias("occurrences")))
     lengths = saved(counts.groupBy("business_id").agg(F.sum("occurrences").alias("length")))
     documents, mean_length = lengths.agg(F.count(F.lit(1)), F.avg("length")).first()
     spread = saved(counts.groupBy("term").agg(F.count(F.lit(1)).alias("n")))
