@@ -12,6 +12,7 @@ from starmart.functions import explode_tokens, read_int32, split_tokens, strict_
 from starmart.operators.measures import distinct_reviews
 from starmart.session import saved
 from starmart.sources import SCHEMAS, load_sources
+from starmart.sources.readers import SOURCE_NAMES
 
 BLANK_TEXT = r"^[ \t\n\r]*\z"
 
@@ -105,8 +106,8 @@ def source_null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _null_profile_sql() -> str:
     parts = []
-    for name, schema in SCHEMAS.items():
-        for f in schema.fields:
+    for name in SOURCE_NAMES:
+        for f in SCHEMAS[name].fields:
             blank = (f"count(*) FILTER (WHERE regexp_matches({f.name}, '^[ \\t\\n\\r]*$'))"
                      if isinstance(f.dataType, StringType) else "0")
             parts.append(f"""SELECT '{name}' AS source_table, '{f.name}' AS column_name, CAST(count(*) AS BIGINT) AS rows,
