@@ -128,6 +128,14 @@ def test_topic_per_review(spark, odd):
     assert topics.where((F.col("topic") < 0) | (F.col("topic") >= learning.TOPICS)).isEmpty()
 
 
+def test_more_reviews_make_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(learning, "TASK_REVIEWS", 10)
+    rows = [(f"r{i}", "b", f"The soup number {i} is Great") for i in range(40)] + [("r0", "b", "The soup number 0 is Great"), ("none", "b", None)]
+    words = learning.review_words(spark.createDataFrame(rows, "review_id string, business_id string, text string"))
+    assert words.rdd.getNumPartitions() == 5
+    assert sorted(map(tuple, words.collect())) == sorted((f"r{i}", "b", ["soup", "number", "great"]) for i in range(40))
+
+
 def test_components_match_union_find(spark, data_dir):
     d = os.path.join(data_dir, "sf0.001")
     rows = load_sources(spark, d).review.where(F.col("user_id").isNotNull() & F.col("business_id").isNotNull()) \
